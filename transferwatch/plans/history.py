@@ -239,3 +239,185 @@ def build_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         splits.before(trans, b.test_start),
         keep=["row_idx", "EventTime", "IsFraud"],
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Plain SQL statements of what some of these jobs return, written naively (a
+# global sort and row numbers) over views named after the input tables.  They
+# serve as independent checks in the tests; they are not how the jobs run.
+
+SPLIT_POSITIONS_SQL = """
+ordered AS (
+    SELECT EventTime, row_number() OVER (ORDER BY EventTime) - 1 AS pos, count(*) OVER () AS n
+    FROM p2p_log
+),
+bounds AS (
+    SELECT any_value(n) AS n,
+           max(EventTime) FILTER (WHERE pos = floor(n * CAST(0.8 AS DOUBLE))) AS validation_start,
+           max(EventTime) FILTER (WHERE pos = floor(n * CAST(0.9 AS DOUBLE))) AS test_start
+    FROM ordered
+),
+train_size AS (
+    SELECT count(*) AS n_train FROM p2p_log, bounds WHERE p2p_log.EventTime < bounds.validation_start
+),
+boundaries AS (
+    SELECT bounds.n, bounds.validation_start, bounds.test_start, train_size.n_train,
+           (SELECT max(EventTime) FROM ordered
+            WHERE pos = floor(train_size.n_train * CAST(0.2 AS DOUBLE)) AND train_size.n_train > 0) AS history_end
+    FROM bounds, train_size
+)
+"""
+
+SPLIT_BOUNDARIES_SQL = f"WITH {SPLIT_POSITIONS_SQL} SELECT n, validation_start, test_start, n_train, history_end FROM boundaries"
+
+SPLIT_P2P_SQL = f"""
+WITH {SPLIT_POSITIONS_SQL}
+SELECT p.row_idx, p.EventTime, p.UserID, p.RecipientID, p.Amount, p.Currency, p.IsFraud,
+       CASE WHEN p.EventTime < b.validation_start THEN 'train'
+            WHEN p.EventTime < b.test_start THEN 'validation' ELSE 'test' END AS split
+FROM p2p_log p, boundaries b
+"""
+
+SPLIT_TRANS_ALIGNED_SQL = f"""
+WITH {SPLIT_POSITIONS_SQL}
+SELECT t.EventTime, t.UserID, t.MerchantID, t.Amount, t.Country, t.TransactionSuccessful,
+       CASE WHEN t.EventTime < b.validation_start THEN 'train'
+            WHEN t.EventTime < b.test_start THEN 'validation' ELSE 'test' END AS split
+FROM trans_log t, boundaries b
+"""
+
+WARMUP_SPLIT_SQL = f"""
+WITH {SPLIT_POSITIONS_SQL}
+SELECT p.row_idx, p.EventTime, p.UserID, p.RecipientID, p.Amount, p.Currency, p.IsFraud,
+       CASE WHEN p.EventTime < b.history_end THEN 'warmup' ELSE 'model_train' END AS role
+FROM p2p_log p, boundaries b
+WHERE p.EventTime < b.validation_start
+"""
+
+_SENDER_PROFILE_SELECT = """
+SELECT UserID, count(*) AS sender_p2p_count, avg(Amount) AS sender_p2p_mean, sum(Amount) AS sender_p2p_sum,
+       coalesce(stddev_samp(Amount), 0) AS sender_p2p_std, count(DISTINCT RecipientID) AS sender_unique_recipients
+FROM p2p_log, boundaries b WHERE p2p_log.EventTime < b.test_start GROUP BY UserID
+"""
+
+_RECIPIENT_PROFILE_SELECT = """
+SELECT RecipientID, count(*) AS recipient_p2p_count, avg(Amount) AS recipient_p2p_mean,
+       sum(Amount) AS recipient_p2p_sum, coalesce(stddev_samp(Amount), 0) AS recipient_p2p_std,
+       count(DISTINCT UserID) AS recipient_unique_senders
+FROM p2p_log, boundaries b WHERE p2p_log.EventTime < b.test_start GROUP BY RecipientID
+"""
+
+_TRANSACTION_PROFILE_SELECT = """
+SELECT UserID, count(*) AS sender_trans_count, avg(Amount) AS sender_trans_mean, sum(Amount) AS sender_trans_sum,
+       coalesce(stddev_samp(Amount), 0) AS sender_trans_std, count(DISTINCT MerchantID) AS sender_unique_merchant,
+       avg(CAST(TransactionSuccessful AS DOUBLE)) AS trans_success_rate,
+       count(DISTINCT Country) AS trans_unique_countries
+FROM trans_log, boundaries b WHERE trans_log.EventTime < b.test_start GROUP BY UserID
+"""
+
+_PAIR_COUNTS_SELECT = """
+SELECT UserID, RecipientID, count(*) AS pairs_p2p_count
+FROM p2p_log, boundaries b WHERE p2p_log.EventTime < b.test_start GROUP BY UserID, RecipientID
+"""
+
+SENDER_PROFILE_SQL = f"WITH {SPLIT_POSITIONS_SQL} {_SENDER_PROFILE_SELECT}"
+RECIPIENT_PROFILE_SQL = f"WITH {SPLIT_POSITIONS_SQL} {_RECIPIENT_PROFILE_SELECT}"
+TRANSACTION_PROFILE_SQL = f"WITH {SPLIT_POSITIONS_SQL} {_TRANSACTION_PROFILE_SELECT}"
+PAIR_COUNTS_SQL = f"WITH {SPLIT_POSITIONS_SQL} {_PAIR_COUNTS_SELECT}"
+
+_TEST_FEATURES_CTE = f"""
+{SPLIT_POSITIONS_SQL},
+test_rows AS (SELECT p.* FROM p2p_log p, boundaries b WHERE p.EventTime >= b.test_start),
+sp AS ({_SENDER_PROFILE_SELECT}),
+rp AS ({_RECIPIENT_PROFILE_SELECT}),
+tp AS ({_TRANSACTION_PROFILE_SELECT}),
+pc AS ({_PAIR_COUNTS_SELECT}),
+joined AS (
+    SELECT t.row_idx, t.EventTime, t.IsFraud, t.UserID, t.RecipientID, t.Amount, t.Currency,
+           coalesce(sp.sender_p2p_count, 0) AS sender_p2p_count, coalesce(sp.sender_p2p_mean, 0) AS sender_p2p_mean,
+           coalesce(sp.sender_p2p_sum, 0) AS sender_p2p_sum, coalesce(sp.sender_p2p_std, 0) AS sender_p2p_std,
+           coalesce(sp.sender_unique_recipients, 0) AS sender_unique_recipients,
+           coalesce(rp.recipient_p2p_count, 0) AS recipient_p2p_count,
+           coalesce(rp.recipient_p2p_mean, 0) AS recipient_p2p_mean,
+           coalesce(rp.recipient_p2p_sum, 0) AS recipient_p2p_sum,
+           coalesce(rp.recipient_p2p_std, 0) AS recipient_p2p_std,
+           coalesce(rp.recipient_unique_senders, 0) AS recipient_unique_senders,
+           coalesce(tp.sender_trans_count, 0) AS sender_trans_count,
+           coalesce(tp.sender_trans_mean, 0) AS sender_trans_mean,
+           coalesce(tp.sender_trans_sum, 0) AS sender_trans_sum,
+           coalesce(tp.sender_trans_std, 0) AS sender_trans_std,
+           coalesce(tp.sender_unique_merchant, 0) AS sender_unique_merchant,
+           coalesce(tp.trans_success_rate, 0) AS trans_success_rate,
+           coalesce(tp.trans_unique_countries, 0) AS trans_unique_countries,
+           coalesce(pc.pairs_p2p_count, 0) AS pairs_p2p_count
+    FROM test_rows t
+    LEFT JOIN sp ON t.UserID = sp.UserID
+    LEFT JOIN rp ON t.RecipientID = rp.RecipientID
+    LEFT JOIN tp ON t.UserID = tp.UserID
+    LEFT JOIN pc ON t.UserID = pc.UserID AND t.RecipientID = pc.RecipientID
+),
+scored AS (
+    SELECT *,
+           CASE WHEN sender_p2p_count > 0 THEN (Amount - sender_p2p_mean) / (sender_p2p_std + 1e-6) ELSE 0 END
+               AS sender_p2p_z_score,
+           CASE WHEN recipient_p2p_count > 0 THEN (Amount - recipient_p2p_mean) / (recipient_p2p_std + 1e-6) ELSE 0 END
+               AS recipient_p2p_z_score,
+           CASE WHEN sender_p2p_count > 0 AND sender_p2p_mean + 1e-6 <> 0
+                THEN Amount / (sender_p2p_mean + 1e-6) ELSE 0 END AS sender_p2p_amount_ratio,
+           CASE WHEN recipient_p2p_count > 0 AND recipient_p2p_mean + 1e-6 <> 0
+                THEN Amount / (recipient_p2p_mean + 1e-6) ELSE 0 END AS recipient_p2p_amount_ratio,
+           CAST(hour(EventTime) AS INTEGER) AS hour, CAST(isodow(EventTime) - 1 AS INTEGER) AS dayofweek,
+           CAST(month(EventTime) AS INTEGER) AS month,
+           CASE WHEN isodow(EventTime) >= 6 THEN 1 ELSE 0 END AS is_weekend
+    FROM joined
+)
+"""
+
+SENDER_UNUSUALNESS_SQL = f"""
+WITH {_TEST_FEATURES_CTE}
+SELECT row_idx, EventTime, UserID, Amount, sender_p2p_count, sender_p2p_mean, sender_p2p_std,
+       sender_p2p_z_score, sender_p2p_amount_ratio
+FROM scored
+"""
+
+RECIPIENT_FEATURES_SQL = f"""
+WITH {_TEST_FEATURES_CTE}
+SELECT row_idx, EventTime, RecipientID, Amount, recipient_p2p_count, recipient_p2p_mean, recipient_p2p_sum,
+       recipient_p2p_std, recipient_unique_senders, recipient_p2p_z_score, recipient_p2p_amount_ratio
+FROM scored
+"""
+
+TRANSACTION_FEATURES_SQL = f"""
+WITH {_TEST_FEATURES_CTE}
+SELECT row_idx, EventTime, UserID, sender_trans_count, sender_trans_mean, sender_trans_sum, sender_trans_std,
+       sender_unique_merchant, trans_success_rate, trans_unique_countries
+FROM scored
+"""
+
+PAIR_FEATURES_SQL = f"""
+WITH {_TEST_FEATURES_CTE}
+SELECT row_idx, EventTime, UserID, RecipientID, pairs_p2p_count FROM scored
+"""
+
+BUILD_FEATURES_SQL = f"""
+WITH {_TEST_FEATURES_CTE}
+SELECT row_idx, EventTime, IsFraud, UserID, RecipientID, Amount, Currency,
+       sender_p2p_count, sender_p2p_mean, sender_p2p_sum, sender_p2p_std, sender_unique_recipients,
+       sender_p2p_z_score, recipient_p2p_count, recipient_p2p_mean, recipient_p2p_sum, recipient_p2p_std,
+       recipient_unique_senders, recipient_p2p_z_score, sender_p2p_amount_ratio, recipient_p2p_amount_ratio,
+       sender_trans_count, sender_trans_mean, sender_trans_sum, sender_trans_std, sender_unique_merchant,
+       trans_success_rate, trans_unique_countries, pairs_p2p_count, hour, dayofweek, month, is_weekend
+FROM scored
+"""
+
+CALENDAR_FEATURES_SQL = """
+SELECT row_idx, EventTime, CAST(hour(EventTime) AS INTEGER) AS hour,
+       CAST(isodow(EventTime) - 1 AS INTEGER) AS dayofweek, CAST(month(EventTime) AS INTEGER) AS month,
+       CASE WHEN isodow(EventTime) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM p2p_log
+"""
+
+SCAN_P2P_LOG_SQL = "SELECT row_idx, EventTime, UserID, RecipientID, Amount, Currency, IsFraud FROM p2p_log"
+SCAN_TRANS_LOG_SQL = "SELECT EventTime, UserID, MerchantID, Amount, Country, TransactionSuccessful FROM trans_log"
+SCAN_P2P_BATCH_SQL = "SELECT batch_id, row_idx, EventTime, UserID, RecipientID, Amount, Currency, memo FROM p2p_batch"

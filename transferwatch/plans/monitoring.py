@@ -183,3 +183,172 @@ def export_metrics_json_job(spark: SparkSession, tables_dir: str, t: float = 0.5
     report = M.evaluation_report(_eval_rows(spark, tables_dir), VERSION, t)
     path = workspace_path(spark, "exports", "score_log_metrics", new_run_id())
     return metrics_report_roundtrip(spark, report, path, VERSION)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Naive SQL statements of what some of these jobs return (global windows, no
+# bucketing), over a view named scored_transfers; used as independent checks.
+
+_EVAL_ROWS_SQL = """
+ev AS (
+    SELECT model_version, fraud_score, IsFraud FROM scored_transfers
+    WHERE fraud_score IS NOT NULL AND NOT isnan(fraud_score) AND IsFraud IS NOT NULL
+),
+pts AS (
+    SELECT model_version, fraud_score AS threshold,
+           CAST(sum(CASE WHEN IsFraud = 1 THEN 1 ELSE 0 END) AS BIGINT) AS pos,
+           CAST(sum(CASE WHEN IsFraud = 1 THEN 0 ELSE 1 END) AS BIGINT) AS neg
+    FROM ev GROUP BY model_version, fraud_score
+),
+curve AS (
+    SELECT *,
+           CAST(sum(pos) OVER (PARTITION BY model_version ORDER BY threshold DESC ROWS UNBOUNDED PRECEDING) AS BIGINT) AS tp,
+           CAST(sum(neg) OVER (PARTITION BY model_version ORDER BY threshold DESC ROWS UNBOUNDED PRECEDING) AS BIGINT) AS fp,
+           CAST(sum(pos) OVER (PARTITION BY model_version) AS BIGINT) AS P,
+           CAST(sum(neg) OVER (PARTITION BY model_version) AS BIGINT) AS N
+    FROM pts
+)
+"""
+
+PRECISION_RECALL_CURVE_SQL = f"""
+WITH {_EVAL_ROWS_SQL}
+SELECT model_version, threshold, tp, fp, tp / (tp + fp) AS precision, CASE WHEN P > 0 THEN tp / P END AS recall
+FROM curve
+"""
+
+BEST_THRESHOLD_SQL = f"""
+WITH {_EVAL_ROWS_SQL},
+pr AS (SELECT model_version, threshold, tp / (tp + fp) AS precision, CASE WHEN P > 0 THEN tp / P END AS recall FROM curve),
+ok AS (SELECT * FROM pr WHERE recall >= 0.7 AND precision > 0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY precision DESC, threshold ASC) AS rn FROM ok)
+SELECT model_version, threshold, precision, recall FROM ranked WHERE rn = 1
+"""
+
+ROC_AUC_SQL = f"""
+WITH {_EVAL_ROWS_SQL}
+SELECT model_version,
+       CASE WHEN any_value(P) > 0 AND any_value(N) > 0
+            THEN sum(CAST(neg AS DOUBLE) * (tp - pos + pos / 2.0)) / (CAST(any_value(P) AS DOUBLE) * any_value(N)) END AS roc_auc,
+       any_value(P) AS positives, any_value(N) AS negatives
+FROM curve GROUP BY model_version
+"""
+
+AVERAGE_PRECISION_SQL = f"""
+WITH {_EVAL_ROWS_SQL}
+SELECT model_version,
+       CASE WHEN any_value(P) > 0 THEN sum(pos * (tp / (tp + fp))) / any_value(P) END AS average_precision
+FROM curve GROUP BY model_version
+"""
+
+_CONFUSION_SQL = """
+cm AS (
+    SELECT model_version,
+           CAST(sum(CASE WHEN IsFraud <> 1 AND fraud_score < 0.5 THEN 1 ELSE 0 END) AS BIGINT) AS TN,
+           CAST(sum(CASE WHEN IsFraud <> 1 AND fraud_score >= 0.5 THEN 1 ELSE 0 END) AS BIGINT) AS FP,
+           CAST(sum(CASE WHEN IsFraud = 1 AND fraud_score < 0.5 THEN 1 ELSE 0 END) AS BIGINT) AS FN,
+           CAST(sum(CASE WHEN IsFraud = 1 AND fraud_score >= 0.5 THEN 1 ELSE 0 END) AS BIGINT) AS TP
+    FROM ev GROUP BY model_version
+),
+r1 AS (
+    SELECT *,
+           CASE WHEN TN + FN > 0 THEN TN / (TN + FN) ELSE 0 END AS precision_0,
+           CASE WHEN TN + FP > 0 THEN TN / (TN + FP) ELSE 0 END AS recall_0,
+           TN + FP AS support_0,
+           CASE WHEN TP + FP > 0 THEN TP / (TP + FP) ELSE 0 END AS precision_1,
+           CASE WHEN TP + FN > 0 THEN TP / (TP + FN) ELSE 0 END AS recall_1,
+           FN + TP AS support_1
+    FROM cm
+),
+r2 AS (
+    SELECT *,
+           CASE WHEN precision_0 + recall_0 > 0 THEN 2 * precision_0 * recall_0 / (precision_0 + recall_0) ELSE 0 END AS f1_0,
+           CASE WHEN precision_1 + recall_1 > 0 THEN 2 * precision_1 * recall_1 / (precision_1 + recall_1) ELSE 0 END AS f1_1
+    FROM r1
+),
+report AS (
+    SELECT model_version, precision_0, recall_0, f1_0, support_0, precision_1, recall_1, f1_1, support_1,
+           (TP + TN) / (support_0 + support_1) AS accuracy,
+           (precision_0 + precision_1) / 2 AS macro_precision,
+           (recall_0 + recall_1) / 2 AS macro_recall,
+           (f1_0 + f1_1) / 2 AS macro_f1,
+           (precision_0 * support_0 + precision_1 * support_1) / (support_0 + support_1) AS weighted_precision,
+           (recall_0 * support_0 + recall_1 * support_1) / (support_0 + support_1) AS weighted_recall,
+           (f1_0 * support_0 + f1_1 * support_1) / (support_0 + support_1) AS weighted_f1,
+           TN, FP, FN, TP
+    FROM r2
+)
+"""
+
+CONFUSION_MATRIX_SQL = f"WITH {_EVAL_ROWS_SQL}, {_CONFUSION_SQL} SELECT model_version, TN, FP, FN, TP FROM cm"
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH {_EVAL_ROWS_SQL}, {_CONFUSION_SQL}
+SELECT model_version, precision_0, recall_0, f1_0, support_0, precision_1, recall_1, f1_1, support_1, accuracy,
+       macro_precision, macro_recall, macro_f1, weighted_precision, weighted_recall, weighted_f1
+FROM report
+"""
+
+EVALUATION_REPORT_SQL = f"""
+WITH {_EVAL_ROWS_SQL}, {_CONFUSION_SQL},
+rank_metrics AS (
+    SELECT model_version,
+           CASE WHEN any_value(P) > 0 AND any_value(N) > 0
+                THEN sum(CAST(neg AS DOUBLE) * (tp - pos + pos / 2.0)) / (CAST(any_value(P) AS DOUBLE) * any_value(N)) END
+               AS roc_auc,
+           CASE WHEN any_value(P) > 0 THEN sum(pos * (tp / (tp + fp))) / any_value(P) END AS average_precision
+    FROM curve GROUP BY model_version
+)
+SELECT r.model_version, precision_0, recall_0, f1_0, support_0, precision_1, recall_1, f1_1, support_1, accuracy,
+       macro_precision, macro_recall, macro_f1, weighted_precision, weighted_recall, weighted_f1,
+       k.roc_auc, k.average_precision, CAST(0.5 AS DOUBLE) AS threshold, TN, FP, FN, TP
+FROM report r LEFT JOIN rank_metrics k ON r.model_version = k.model_version
+"""
+
+APPLY_THRESHOLD_SQL = """
+SELECT score_id, model_version, fraud_score,
+       CAST(CASE WHEN fraud_score IS NULL THEN NULL WHEN fraud_score >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS is_fraud_pred
+FROM scored_transfers
+"""
+
+ALERT_SUMMARY_SQL = """
+SELECT model_version, count(*) AS rows, count(fraud_score) AS scored_rows,
+       CAST(sum(CASE WHEN fraud_score >= 0.5 THEN 1 ELSE 0 END) AS BIGINT) AS alerts
+FROM scored_transfers GROUP BY model_version
+"""
+
+DAILY_ALERT_RATES_SQL = """
+SELECT model_version, CAST(EventTime AS DATE) AS event_date, count(*) AS rows, count(fraud_score) AS scored_rows,
+       CAST(sum(CASE WHEN fraud_score >= 0.5 THEN 1 ELSE 0 END) AS BIGINT) AS alerts,
+       CASE WHEN count(fraud_score) > 0
+            THEN sum(CASE WHEN fraud_score >= 0.5 THEN 1 ELSE 0 END) / count(fraud_score) END AS alert_rate,
+       CAST(sum(CASE WHEN fraud_score >= 0.5 AND IsFraud = 1 THEN 1 ELSE 0 END) AS BIGINT) AS confirmed_alerts,
+       CAST(sum(CASE WHEN fraud_score >= 0.5 AND IsFraud IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS open_alerts
+FROM scored_transfers GROUP BY model_version, CAST(EventTime AS DATE)
+"""
+
+MONTHLY_SCORE_METRICS_SQL = """
+WITH ev AS (
+    SELECT model_version, date_trunc('month', EventTime) AS month_start, fraud_score, IsFraud FROM scored_transfers
+    WHERE fraud_score IS NOT NULL AND NOT isnan(fraud_score) AND IsFraud IS NOT NULL
+),
+pts AS (
+    SELECT model_version, month_start, fraud_score,
+           sum(CASE WHEN IsFraud = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN IsFraud = 1 THEN 0 ELSE 1 END) AS neg
+    FROM ev GROUP BY ALL
+),
+curve AS (
+    SELECT *,
+           sum(pos) OVER (PARTITION BY model_version, month_start ORDER BY fraud_score DESC ROWS UNBOUNDED PRECEDING) AS tp,
+           sum(neg) OVER (PARTITION BY model_version, month_start ORDER BY fraud_score DESC ROWS UNBOUNDED PRECEDING) AS fp,
+           sum(pos) OVER (PARTITION BY model_version, month_start) AS P,
+           sum(neg) OVER (PARTITION BY model_version, month_start) AS N
+    FROM pts
+)
+SELECT model_version, CAST(month_start AS TIMESTAMP) AS month_start, CAST(any_value(P) + any_value(N) AS BIGINT) AS labelled_rows,
+       CAST(any_value(P) AS BIGINT) AS positives,
+       CASE WHEN any_value(P) > 0 AND any_value(N) > 0
+            THEN sum(CAST(neg AS DOUBLE) * (tp - pos + pos / 2.0)) / (CAST(any_value(P) AS DOUBLE) * any_value(N)) END AS roc_auc,
+       CASE WHEN any_value(P) > 0 THEN sum(pos * (tp / (tp + fp))) / any_value(P) END AS average_precision
+FROM curve GROUP BY model_version, month_start
+"""
