@@ -81,21 +81,22 @@ def stream_sender_profiles(
 def merge_pair_moments(pairs: DataFrame) -> DataFrame:
     """Sender profiles from per-pair (n, s, m2, mn, mx) states."""
     per_user = pairs.groupBy("UserID").agg(
-        F.sum("n").alias("N"), F.sum("s").alias("S"), F.min("mn").alias("MN"), F.max("mx").alias("MX")
+        F.sum("n").alias("u_n"), F.sum("s").alias("u_s"), F.min("mn").alias("u_mn"), F.max("mx").alias("u_mx")
     )
     joined = pairs.join(per_user, "UserID")
-    mean_u = F.col("S") / F.col("N")
+    mean_u = F.col("u_s") / F.col("u_n")
     mean_p = F.col("s") / F.col("n")
-    merged = joined.groupBy("UserID", "N", "S", "MN", "MX").agg(
-        (F.sum("m2") + F.sum(F.col("n") * (mean_p - mean_u) * (mean_p - mean_u))).alias("M2"),
+    merged = joined.groupBy("UserID", "u_n", "u_s", "u_mn", "u_mx").agg(
+        (F.sum("m2") + F.sum(F.col("n") * (mean_p - mean_u) * (mean_p - mean_u))).alias("u_m2"),
         F.count(F.lit(1)).alias("pairs"),
     )
-    std = F.when((F.col("N") > 1) & (F.col("MN") < F.col("MX")), F.sqrt(F.greatest(F.col("M2"), F.lit(0.0)) / (F.col("N") - 1))).otherwise(0.0)
+    spread = F.sqrt(F.greatest(F.col("u_m2"), F.lit(0.0)) / (F.col("u_n") - 1))
+    std = F.when((F.col("u_n") > 1) & (F.col("u_mn") < F.col("u_mx")), spread).otherwise(0.0)
     return merged.select(
         "UserID",
-        F.col("N").cast("long").alias("sender_p2p_count"),
-        (F.col("S") / F.col("N")).alias("sender_p2p_mean"),
-        F.col("S").alias("sender_p2p_sum"),
+        F.col("u_n").cast("long").alias("sender_p2p_count"),
+        (F.col("u_s") / F.col("u_n")).alias("sender_p2p_mean"),
+        F.col("u_s").alias("sender_p2p_sum"),
         std.alias("sender_p2p_std"),
         F.col("pairs").cast("long").alias("sender_unique_recipients"),
     )
