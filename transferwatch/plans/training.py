@@ -34,7 +34,7 @@ from transferwatch.operators.model import (
     score,
 )
 from transferwatch.schema import CATEGORICAL_FEATURES, FEATURE_COLUMNS, MIN_RECALL, TARGET_COLUMN
-from transferwatch.sources.exports import metrics_report_roundtrip
+from transferwatch.sources.exports import metrics_report_roundtrip, read_metrics_json
 from transferwatch.sources.store import (
     Bundle,
     find_bundle,
@@ -189,8 +189,22 @@ def train_fraud_model(spark: SparkSession, tables_dir: str, rounds: int = DEFAUL
     return report, bundle
 
 
-def train_fraud_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save a bundle; return the held-out test report (also written as JSON)."""
+def train_fraud_model_job(spark: SparkSession, tables_dir: str, retrain: bool = False) -> DataFrame:
+    """Train and save a bundle; return the held-out test report (also written as JSON).
+
+    Training is deterministic (fixed seed, same rows), so when a bundle was
+    already trained on the same rows with the same settings its stored report
+    is returned instead of fitting again, unless ``retrain`` is set.
+    """
+    if not retrain:
+        p2p, trans = load_p2p_log(spark, tables_dir), load_trans_log(spark, tables_dir)
+        key = f"{input_fingerprint(p2p, trans)}|rounds={DEFAULT_ROUNDS}"
+        path = _SESSION_BUNDLES.get(key) or find_bundle(spark, workspace_path(spark, "models", "registry"), key)
+        if path is not None:
+            try:
+                return read_metrics_json(spark, f"{path}/metrics", [], {})
+            except Exception:  # an older bundle without its report: train again
+                pass
     report, _ = train_fraud_model(spark, tables_dir)
     return report
 
