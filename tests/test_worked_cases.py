@@ -161,3 +161,29 @@ def test_published_report_is_reproduced_from_its_counts(spark):
     for k, v in expected.items():
         assert math.isclose(r[k], v, abs_tol=5e-13), (k, r[k], v)
     assert (r.support_0, r.support_1) == (246524, 179)
+
+
+def test_order_statistics_match_a_sorted_list_under_heavy_ties(spark):
+    import random
+
+    from transferwatch.operators.order_stats import time_order_statistics
+
+    rng = random.Random(7)
+    base = dt.datetime(2023, 1, 1)
+    # One instant holds a third of the rows, like a bulk payout; the rest are spread out.
+    times = [base + dt.timedelta(days=40)] * 1000 + [
+        base + dt.timedelta(microseconds=rng.randrange(0, 365 * 86400 * 10**6)) for _ in range(2000)
+    ]
+    df = spark.createDataFrame([(t,) for t in times], "EventTime timestamp_ntz")
+    ordered = sorted(times)
+    positions = [0, 1, 999, 1500, 2400, 2999]
+    cache: dict = {}
+    got = time_order_statistics(df, "EventTime", positions, buckets=64, histograms=cache)
+    for stat in got:
+        assert stat.value == ordered[stat.position]
+        assert stat.rank == ordered.index(stat.value)
+    again = time_order_statistics(df, "EventTime", [2000], buckets=64, histograms=cache)
+    assert again[0].value == ordered[2000]
+    approx = time_order_statistics(df, "EventTime", [2400], buckets=64, tolerance=30)[0]
+    exact_rank = ordered.index(ordered[2400])
+    assert abs(approx.rank - exact_rank) <= 30 and approx.value in set(times)

@@ -36,14 +36,20 @@ class LeakageError(ValueError):
 def check_no_leakage(period: DataFrame, p2p_history: DataFrame, trans_history: DataFrame) -> None:
     """Raise when either history's latest time is not strictly before the period's earliest.
 
-    One small aggregate per table; an empty history passes.  Run as an action
-    before featurizing, so the guard cannot be optimized away.
+    One job computing the three extremes; an empty history passes.  Run as an
+    action before featurizing, so the guard cannot be optimized away.
     """
-    start = period.agg(F.min("EventTime")).first()[0]
+    extremes = (
+        period.agg(F.min("EventTime").alias("t")).withColumn("what", F.lit("period"))
+        .unionByName(p2p_history.agg(F.max("EventTime").alias("t")).withColumn("what", F.lit("transfer")))
+        .unionByName(trans_history.agg(F.max("EventTime").alias("t")).withColumn("what", F.lit("payment")))
+    )
+    found = {r["what"]: r["t"] for r in extremes.collect()}
+    start = found.get("period")
     if start is None:
         return
-    for name, hist in (("transfer", p2p_history), ("payment", trans_history)):
-        latest = hist.agg(F.max("EventTime")).first()[0]
+    for name in ("transfer", "payment"):
+        latest = found.get(name)
         if latest is not None and latest >= start:
             raise LeakageError(
                 f"{name} history ends at {latest}, not strictly before the period start {start}"

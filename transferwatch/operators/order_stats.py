@@ -69,12 +69,16 @@ def time_order_statistics(
     known_range: TimeRange | None = None,
     tolerance: int = 0,
     buckets: int = DEFAULT_BUCKETS,
+    histograms: dict | None = None,
 ) -> list[OrderStatistic]:
     """Values of ``time_col`` at the given 0-based positions of ascending time order.
 
     Ties need no tie-break: a position selects a time.  ``rank`` is the number of
     rows strictly earlier than the returned value.  Null times are ignored.
+    Passing the same ``histograms`` dict to later calls on the same data reuses
+    the histograms already computed (e.g. the first, full-range pass).
     """
+    histograms = {} if histograms is None else histograms
     rng = known_range or time_range(df.filter(F.col(time_col).isNotNull()), time_col)
     if rng.rows == 0:
         raise ValueError("cannot take order statistics of an empty log")
@@ -93,40 +97,44 @@ def time_order_statistics(
         probes: dict[tuple[int, int], list[int]] = {}
         for i, s in searches.items():
             probes.setdefault((s.lo, s.hi), []).append(i)
-        probe_list = list(probes)
+        probe_list = [key for key in probes if key not in histograms]
         width = {pi: max(1, -(-(hi - lo) // buckets)) for pi, (lo, hi) in enumerate(probe_list)}
 
-        us = F.col("_us")
-        hits = [
-            F.when(
-                (us >= F.lit(lo)) & (us < F.lit(hi)),
-                F.struct(F.lit(pi).alias("probe"), F.expr(f"(_us - {lo}) div {width[pi]}").alias("bucket")),
+        if probe_list:
+            us = F.col("_us")
+            hits = [
+                F.when(
+                    (us >= F.lit(lo)) & (us < F.lit(hi)),
+                    F.struct(F.lit(pi).alias("probe"), F.expr(f"(_us - {lo}) div {width[pi]}").alias("bucket")),
+                )
+                for pi, (lo, hi) in enumerate(probe_list)
+            ]
+            in_any = None
+            for lo, hi in probe_list:
+                cond = (F.col("_t") >= _ntz_from_micros(lo)) & (F.col("_t") < _ntz_from_micros(hi))
+                in_any = cond if in_any is None else in_any | cond
+            hist = (
+                base.filter(in_any)
+                .select(F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("h"), "_us", "_t")
+                .groupBy(F.col("h.probe").alias("probe"), F.col("h.bucket").alias("bucket"))
+                .agg(
+                    F.count(F.lit(1)).alias("cnt"),
+                    F.min("_us").alias("min_us"),
+                    F.max("_us").alias("max_us"),
+                    F.min("_t").alias("min_t"),
+                )
+                .collect()
             )
-            for pi, (lo, hi) in enumerate(probe_list)
-        ]
-        in_any = None
-        for lo, hi in probe_list:
-            cond = (F.col("_t") >= _ntz_from_micros(lo)) & (F.col("_t") < _ntz_from_micros(hi))
-            in_any = cond if in_any is None else in_any | cond
-        hist = (
-            base.filter(in_any)
-            .select(F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("h"), "_us", "_t")
-            .groupBy(F.col("h.probe").alias("probe"), F.col("h.bucket").alias("bucket"))
-            .agg(
-                F.count(F.lit(1)).alias("cnt"),
-                F.min("_us").alias("min_us"),
-                F.max("_us").alias("max_us"),
-                F.min("_t").alias("min_t"),
-            )
-            .collect()
-        )
-        by_probe: dict[int, list] = {}
-        for r in hist:
-            by_probe.setdefault(r["probe"], []).append(r)
-
-        for pi, key in enumerate(probe_list):
-            rows = sorted(by_probe.get(pi, []), key=lambda r: r["bucket"])
-            for i in probes[key]:
+            for pi, key in enumerate(probe_list):
+                histograms[key] = []
+            for r in hist:
+                histograms[probe_list[r["probe"]]].append(r)
+            for key in probe_list:
+                histograms[key].sort(key=lambda r: r["bucket"])
+
+        for key, members in probes.items():
+            rows = histograms[key]
+            for i in members:
                 s = searches[i]
                 cum = s.before
                 for r in rows:

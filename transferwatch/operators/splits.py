@@ -62,14 +62,15 @@ def split_boundaries(
     n = rng.rows
     k_val = int(n * train_fraction)
     k_test = int(n * (train_fraction + (1 - train_fraction) / 2))
-    val, test = time_order_statistics(p2p, "EventTime", [k_val, k_test], known_range=rng)
+    seen: dict = {}
+    val, test = time_order_statistics(p2p, "EventTime", [k_val, k_test], known_range=rng, histograms=seen)
     n_train = val.rank
     history_end = None
     if n_train > 0:
         # Rows before validation_start are the first n_train rows of the log,
         # so the warm-up cut is an order statistic of the whole log.
         (warm,) = time_order_statistics(
-            p2p, "EventTime", [int(n_train * warmup_fraction)], known_range=rng
+            p2p, "EventTime", [int(n_train * warmup_fraction)], known_range=rng, histograms=seen
         )
         history_end = warm.value
     return SplitBoundaries(n, val.value, test.value, n_train, history_end)

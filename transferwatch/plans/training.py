@@ -45,7 +45,7 @@ from transferwatch.sources.store import (
     save_bundle,
     save_feature_table,
 )
-from transferwatch.sources.tables import load_p2p_log, load_trans_log
+from transferwatch.sources.tables import load_p2p_log, load_trans_log, table_path
 from transferwatch.sources.workspace import new_run_id, workspace_path
 
 FEATURE_TABLE_COLUMNS = ["split", "row_idx", "EventTime", *FEATURE_COLUMNS, TARGET_COLUMN]
@@ -143,10 +143,15 @@ def train_bundle(
 _SESSION_BUNDLES: dict[str, str] = {}
 
 
+def _model_key(spark: SparkSession, tables_dir: str, rounds: int) -> str:
+    """Registry key of a bundle: the input logs' file fingerprint and the training settings."""
+    logs = [table_path(tables_dir, "p2p_log"), table_path(tables_dir, "trans_log")]
+    return f"{input_fingerprint(spark, *logs)}|rounds={rounds}"
+
+
 def ensure_bundle(spark: SparkSession, tables_dir: str, rounds: int = DEFAULT_ROUNDS) -> Bundle:
     """The bundle trained on these logs with these settings, training it first if none is registered."""
-    p2p, trans = load_p2p_log(spark, tables_dir), load_trans_log(spark, tables_dir)
-    key = f"{input_fingerprint(p2p, trans)}|rounds={rounds}"
+    key = _model_key(spark, tables_dir, rounds)
     registry = workspace_path(spark, "models", "registry")
     path = _SESSION_BUNDLES.get(key) or find_bundle(spark, registry, key)
     if path is None:
@@ -180,7 +185,7 @@ def train_fraud_model(spark: SparkSession, tables_dir: str, rounds: int = DEFAUL
     table_dir = workspace_path(spark, "feature_tables", _tables_key(tables_dir))
     features = build_training_feature_sets(spark, p2p, trans, table_dir)
     bundle = train_bundle(spark, features, workspace_path(spark, "models", "bundles"), rounds)
-    key = f"{input_fingerprint(p2p, trans)}|rounds={rounds}"
+    key = _model_key(spark, tables_dir, rounds)
     register_bundle(spark, workspace_path(spark, "models", "registry"), key, bundle.path)
     _SESSION_BUNDLES[key] = bundle.path
     test = features.filter(F.col("split") == "test").withColumn("IsFraud", F.col(TARGET_COLUMN))
@@ -197,8 +202,7 @@ def train_fraud_model_job(spark: SparkSession, tables_dir: str, retrain: bool =
     is returned instead of fitting again, unless ``retrain`` is set.
     """
     if not retrain:
-        p2p, trans = load_p2p_log(spark, tables_dir), load_trans_log(spark, tables_dir)
-        key = f"{input_fingerprint(p2p, trans)}|rounds={DEFAULT_ROUNDS}"
+        key = _model_key(spark, tables_dir, DEFAULT_ROUNDS)
         path = _SESSION_BUNDLES.get(key) or find_bundle(spark, workspace_path(spark, "models", "registry"), key)
         if path is not None:
             try:

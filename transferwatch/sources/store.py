@@ -160,16 +160,19 @@ def find_bundle(spark: SparkSession, registry: str, key: str) -> str | None:
     return max(hits, key=lambda r: r["registered_at"])["path"] if hits else None
 
 
-def input_fingerprint(*tables: DataFrame) -> str:
-    """A content fingerprint of the inputs: row count and an order-free sum of row hashes.
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A fingerprint of the input files: their names, sizes and modification times.
 
-    One aggregate per table; equal fingerprints mean the same multiset of rows.
+    Read from file metadata only (the binary-file source reads no content when
+    the content column is not selected), aggregated in one small job per path;
+    rewriting or appending any input file changes it.
     """
     parts = []
-    for df in tables:
-        row = df.agg(
+    for path in paths:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        row = files.agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h"),
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
         ).first()
         parts.append(f"{row['n']}:{row['h']}")
     return "-".join(parts)
