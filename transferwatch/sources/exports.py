@@ -22,8 +22,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
+    "emptyValue": '""',
 }
 
+# Reading back: a quoted empty field is empty text, an unquoted empty field is
+# null, and no written text is taken for null (the sentinel is a control code).
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0001", "multiLine": "true"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """One CSV data set with a header line and no index column."""
@@ -32,7 +37,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
     """Read a CSV written by ``write_csv`` as text and cast each column by name."""
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     missing = [c for c in schema if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks column(s): {', '.join(missing)}")
