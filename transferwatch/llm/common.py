@@ -43,6 +43,13 @@ def split_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     ).drop(spare)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name = f"_{name}"
+    return name
+
+
 def semi_join(docs: DataFrame, ids: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
     """Rows of ``docs`` whose ``on`` is (``left_anti``: is not) in the only column of ``ids``.
 

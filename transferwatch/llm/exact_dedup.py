@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferwatch.llm.common import WHITE_SPACE, read_table, split_join, stored
+from transferwatch.llm.common import WHITE_SPACE, read_table, split_join, stored, unused_name
 
 
 def normal_text(text: Column) -> Column:
@@ -62,12 +62,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat both id and text, any one stays.
     """
     kept = exact_duplicates(docs).filter("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_hash")
+        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_hash")
     ).distinct()
-    hashed = docs.withColumn("_hash", F.sha2(normal_text(F.col("text")), 256)).dropDuplicates(["doc_id", "_hash"])
+    own = unused_name(docs, "text_hash")
+    hashed = docs.withColumn(own, F.sha2(normal_text(F.col("text")), 256)).dropDuplicates(["doc_id", own])
     return hashed.join(
-        kept, hashed["doc_id"].eqNullSafe(kept["_kept_id"]) & (hashed["_hash"] == kept["_kept_hash"]), "left_semi"
-    ).drop("_hash")
+        kept, hashed["doc_id"].eqNullSafe(kept["kept_id"]) & (hashed[own] == kept["kept_hash"]), "left_semi"
+    ).drop(own)
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

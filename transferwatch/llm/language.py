@@ -196,9 +196,9 @@ def training_pieces(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
     chance = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
     piece = lambda i: F.substring("text", F.pmod(F.xxhash64("doc_id", i), F.greatest(F.length("text") - SEGMENT, F.lit(1))).cast("int") + 1, F.lit(SEGMENT))
     rows = labelled.filter(chance < F.try_element_at(share, "lang")).select(
-        "doc_id", "lang", F.transform(F.sequence(F.lit(1), F.lit(PIECES)), piece).alias("pieces")
+        "lang", F.transform(F.sequence(F.lit(1), F.lit(PIECES)), piece).alias("pieces")
     ).collect()
-    return [(p.encode("utf-8", "replace"), r["lang"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["pieces"])) for p in r["pieces"]]
+    return [(p.encode("utf-8", "replace"), r["lang"]) for r in sorted(rows, key=lambda r: (r["pieces"], r["lang"])) for p in r["pieces"]]
 
 
 def identify_languages(docs: DataFrame, net: Network | None) -> DataFrame:

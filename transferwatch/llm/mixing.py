@@ -75,8 +75,9 @@ def mixing_plan(docs: DataFrame, entropy_share: float = ENTROPY_SHARE, max_repea
     In the last, partial epoch a document is read if its block is before ``last_block``, or is
     ``last_block`` and its place at most ``last_place``.
     """
-    sizes = stored(docs.select("source", "doc_id", "text", token_count(F.col("text")).alias("tokens")).groupBy("source").agg(
-        F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")), "source_sizes")
+    docs = docs.select("source", "doc_id", "text")
+    sizes = stored(docs.groupBy("source").agg(
+        F.sum(token_count(F.col("text"))).alias("tokens"), F.count(F.lit(1)).alias("documents")), "source_sizes")
     exponent = temperature(sizes, entropy_share, max_repeats)
     most, total = sizes.agg(F.max("tokens"), F.sum(F.pow("tokens", F.lit(exponent)))).first()
     plan = sizes.select(
@@ -117,8 +118,9 @@ def mix_sources(docs: DataFrame, entropy_share: float = ENTROPY_SHARE, max_repea
     plan = mixing_plan(docs, entropy_share, max_repeats).select("mix_source", "repeats", "blocks", "epochs", "last_block", "last_place")
     names = [c for c in docs.columns if c not in ("mix_epoch", "mix_position")]
     row = F.struct(*(docs[c] for c in names)).alias("row")
-    dealt = docs.join(plan, docs["source"].eqNullSafe(plan["mix_source"])).select(
-        row, "doc_id", "text", "repeats", "blocks", "epochs", "last_block", "last_place",
+    slim = docs.select(row, "doc_id", "text", "source")
+    dealt = slim.join(plan, slim["source"].eqNullSafe(plan["mix_source"])).select(
+        "row", "doc_id", "text", "repeats", "blocks", "epochs", "last_block", "last_place",
         F.explode(F.expr("sequence(0, if(last_block is null, epochs - 1, epochs))")).alias("mix_epoch"),
     ).withColumn("place", _place(F.col("mix_epoch"))).withColumn("block", _block())
     read = dealt.filter("mix_epoch < epochs or block < last_block or block = last_block and place <= last_place")

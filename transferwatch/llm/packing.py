@@ -4,7 +4,7 @@ Documents are dealt into random groups, and each group is packed on its own: who
 sequences are cut from long documents first, and what is left of each document goes,
 longest first, into the first sequence with room for it.  A tournament tree of the
 sequences' free places finds that one.  The emptiest sequences are then cut up to fill
-the gaps of the others, so a group has at most one sequence that isn't full.
+the gaps of the others, so all gaps of a group together are shorter than one sequence.
 """
 
 from __future__ import annotations
