@@ -18,7 +18,7 @@ from tests.helpers import assert_same_rows
 
 def brute_force_batch_features(batch, p2p, trans):
     """Each accepted batch featurized on its own against history before its earliest time."""
-    report, _ = history_cutoffs(batch, p2p, trans)
+    report = history_cutoffs(batch, p2p, trans)
     parts = []
     for r in report.filter(F.col("status") == "ok").collect():
         rows = V.parse_batch_times(batch).filter(F.col("batch_id") == r["batch_id"])

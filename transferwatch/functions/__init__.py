@@ -6,7 +6,6 @@ from transferwatch.functions.columns import (
     epoch_micros,
     ntz_literal,
     parse_event_time_text,
-    safe_ratio,
     z_score,
 )
 
@@ -16,6 +15,5 @@ __all__ = [
     "epoch_micros",
     "ntz_literal",
     "parse_event_time_text",
-    "safe_ratio",
     "z_score",
 ]

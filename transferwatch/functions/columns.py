@@ -39,13 +39,24 @@ def ntz_literal(value: _dt.datetime) -> Column:
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a ``TIMESTAMP_NTZ`` column."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))
+    """Microseconds since 1970-01-01 00:00:00 of a ``TIMESTAMP_NTZ`` column.
+
+    The difference of two such timestamps ignores the session time zone, unlike ``timestamp_diff``.
+    """
+    seconds = (_col(ts) - F.expr(_EPOCH)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The start of the timestamp's hour, whatever the session time zone."""
+    t = _col(ts)
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), zero, zero)
 
 
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as a double, 0.0 when the denominator is 0 or null."""
-    return F.when(denominator != 0, numerator.cast("double") / denominator).otherwise(F.lit(0.0))
+def month_start(ts: Column | str) -> Column:
+    """The start of the timestamp's month, whatever the session time zone."""
+    return F.trunc(F.to_date(_col(ts)), "MM").cast("timestamp_ntz")
 
 
 def z_score(amount: Column, count: Column, mean: Column, std: Column) -> Column:

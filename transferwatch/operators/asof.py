@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 
 from transferwatch.functions.columns import epoch_micros
 
-# Cutoff instants are shipped to the executors as split points; beyond this many
-# the caller processes the batches in groups instead.
-MAX_CUTOFFS = 200_000
+# Cutoff instants are shipped to the executors as split points, so many at a time.
+GROUP_CUTOFFS = 50_000
 
 _EPOCH = _dt.datetime(1970, 1, 1)
 

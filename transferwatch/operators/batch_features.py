@@ -10,12 +10,13 @@ cutoffs), never once per batch.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transferwatch.functions.columns import amount_ratio, calendar_columns, ntz_literal, z_score
-from transferwatch.operators.asof import MAX_CUTOFFS, asof_profile, with_segment
+from transferwatch.operators.asof import GROUP_CUTOFFS, asof_profile, with_segment
 from transferwatch.operators.features import zero_fill
 from transferwatch.schema import (
     FEATURE_COLUMNS,
@@ -25,12 +26,20 @@ from transferwatch.schema import (
 )
 
 
-def distinct_cutoffs(cutoffs: DataFrame, column: str = "cutoff") -> list[_dt.datetime]:
-    """Sorted distinct cutoff instants (one per accepted batch at most), size-checked."""
-    n = cutoffs.select(column).distinct().count()
-    if n > MAX_CUTOFFS:
-        raise ValueError(f"{n} distinct batch cutoffs exceed {MAX_CUTOFFS}; featurize the batches in groups")
-    return sorted(r[0] for r in cutoffs.select(column).distinct().collect())
+def cutoff_groups(batches: DataFrame, size: int = GROUP_CUTOFFS) -> Iterator[tuple[DataFrame, list[_dt.datetime]]]:
+    """Batches (with ``cutoff``) in groups of at most ``size`` distinct cutoffs, each with these sorted.
+
+    There is always at least one group, with no cutoffs when there are no batches.
+    """
+    rest = batches
+    while True:
+        group = [r[0] for r in rest.select("cutoff").distinct().orderBy("cutoff").limit(size).collect()]
+        if len(group) < size:
+            yield rest, group
+            return
+        last = ntz_literal(group[-1])
+        yield rest.filter(F.col("cutoff") <= last), group
+        rest = rest.filter(F.col("cutoff") > last)
 
 
 def history_counts(

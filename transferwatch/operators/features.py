@@ -8,12 +8,11 @@ zeros; z-scores and ratios are computed after that fill.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferwatch.functions.columns import amount_ratio, calendar_columns, z_score
+from transferwatch.operators.joins import join_profile
 from transferwatch.operators.profiles import (
     pair_counts,
     recipient_profile,
@@ -64,7 +63,7 @@ def zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def attach_sender_profile(period: DataFrame, sender: DataFrame) -> DataFrame:
-    out = zero_fill(period.join(sender, "UserID", "left"), SENDER_PROFILE_COLUMNS)
+    out = zero_fill(join_profile(period, sender, ["UserID"]), SENDER_PROFILE_COLUMNS)
     return out.withColumns(
         {
             "sender_p2p_z_score": z_score(
@@ -78,7 +77,7 @@ def attach_sender_profile(period: DataFrame, sender: DataFrame) -> DataFrame:
 
 
 def attach_recipient_profile(period: DataFrame, recipient: DataFrame) -> DataFrame:
-    out = zero_fill(period.join(recipient, "RecipientID", "left"), RECIPIENT_PROFILE_COLUMNS)
+    out = zero_fill(join_profile(period, recipient, ["RecipientID"]), RECIPIENT_PROFILE_COLUMNS)
     return out.withColumns(
         {
             "recipient_p2p_z_score": z_score(
@@ -96,7 +95,7 @@ def attach_recipient_profile(period: DataFrame, recipient: DataFrame) -> DataFra
 
 def attach_transaction_profile(period: DataFrame, payer: DataFrame) -> DataFrame:
     """Payment history of the transfer's sender (never its recipient)."""
-    return zero_fill(period.join(payer, "UserID", "left"), TRANSACTION_PROFILE_COLUMNS)
+    return zero_fill(join_profile(period, payer, ["UserID"]), TRANSACTION_PROFILE_COLUMNS)
 
 
 def attach_pair_counts(period: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -133,16 +132,3 @@ def build_features(
     rows = attach_pair_counts(rows, pair_counts(p2p_history))
     rows = attach_calendar(rows)
     return rows.select(*keep, *[c for c in FEATURE_COLUMNS if c not in keep])
-
-
-def features_as_of(
-    period: DataFrame,
-    p2p_log: DataFrame,
-    trans_log: DataFrame,
-    cutoff: _dt.datetime,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """Features of ``period`` against both logs' rows strictly before ``cutoff``."""
-    from transferwatch.operators.splits import before
-
-    return build_features(period, before(p2p_log, cutoff), before(trans_log, cutoff), keep=keep)

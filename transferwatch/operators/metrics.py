@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transferwatch.operators.joins import join_profile
 from transferwatch.operators.running import running_totals
 
 SCORE = "fraud_score"
@@ -235,48 +236,40 @@ def approx_roc_auc(
     score: str = SCORE,
     label: str = LABEL,
 ) -> DataFrame:
-    """ROC-AUC from a fixed-width score histogram, refined until its error bound holds.
-
-    Scores are cut into ``bins`` equal ranges between the global minimum and
-    maximum; pairs in different bins are ranked exactly and pairs sharing a bin
-    count one half, so the error is at most ``sum(pos_b * neg_b) / (2 P N)``.
-    That bound is computed with the estimate, and the histogram is refined
-    (4x the bins) while any group exceeds ``max_error``.  One aggregation per
-    pass and a window over at most ``bins`` rows per group; no sort of the rows.
+    """ROC-AUC from a score histogram, refined until its error is at most ``max_error``.
+
+    Pairs in different bins are ranked exactly and pairs sharing a bin count one half.  That is exact
+    for a bin with a single score, so the error is at most ``sum(pos_b * neg_b) / (2 P N)`` over bins with
+    several.  While that is too much, those bins alone are cut into 64 parts between their own lowest and
+    highest scores, which always tells some scores apart, however close together they lie.
     """
     s = F.col(score).cast("double")
     lo, hi = rows.agg(F.min(s), F.max(s)).first()
-    if lo is None:
-        return rows.groupBy(*group_cols).agg(
-            F.lit(None).cast("double").alias("roc_auc_approx"),
-            F.lit(0).cast("long").alias("positives"),
-            F.lit(0).cast("long").alias("negatives"),
-        )
+
+    def part(low: Column, high: Column, n: int) -> Column:
+        return F.when(low < high, F.least(F.floor((s - low) / (high - low) * n), F.lit(n - 1))).otherwise(0).cast("long")
+
+    binned = rows.select(*group_cols, s.alias(score), label).withColumn("_bin", part(F.lit(lo), F.lit(hi), bins))
     while True:
-        width = (hi - lo) / bins if hi > lo else 1.0
-        b = F.least(F.floor((s - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("long")
-        hist = rows.groupBy(*group_cols, b.alias("bin")).agg(
+        hist = binned.groupBy(*group_cols, "_bin").agg(
             F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("pos"),
             F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("double").alias("neg"),
+            F.min(s).alias("low"),
+            F.max(s).alias("high"),
+        ).persist()
+        several = F.col("low") < F.col("high")
+        bounds = hist.groupBy(*group_cols).agg(
+            (F.sum(F.when(several, F.col("pos") * F.col("neg")).otherwise(0.0)) / F.nullif(2 * F.sum("pos") * F.sum("neg"), F.lit(0.0))).alias("bound")
         )
-        below = Window.partitionBy(*group_cols).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0.0)))
-        res = hist.groupBy(*group_cols).agg(
-            F.sum("pos").alias("P"),
-            F.sum("neg").alias("N"),
-            F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("num"),
-            F.sum(F.col("pos") * F.col("neg")).alias("tied"),
-        )
-        both = (F.col("P") > 0) & (F.col("N") > 0)
-        res = res.select(
-            *group_cols,
-            F.when(both, F.col("num") / (F.col("P") * F.col("N"))).alias("roc_auc_approx"),
-            F.when(both, F.col("tied") / (2 * F.col("P") * F.col("N"))).otherwise(0.0).alias("bound"),
-            F.col("P").cast("long").alias("positives"),
-            F.col("N").cast("long").alias("negatives"),
-        ).cache()
-        worst = res.agg(F.max("bound")).first()[0] or 0.0
-        if worst <= max_error or bins >= (1 << 24):
-            return res.select(*group_cols, "roc_auc_approx", "positives", "negatives")
-        res.unpersist()
-        bins *= 4
+        if (bounds.agg(F.max("bound")).first()[0] or 0.0) <= max_error:
+            break
+        mixed = hist.filter(several & (F.col("pos") * F.col("neg") > 0)).select(*group_cols, "_bin", "low", "high")
+        finer = F.when(F.col("low").isNotNull(), F.xxhash64("_bin", part(F.col("low"), F.col("high"), 64))).otherwise(F.col("_bin"))
+        binned = join_profile(binned, mixed, [*group_cols, "_bin"]).withColumn("_bin", finer).drop("low", "high")
+    both = (F.sum("pos") > 0) & (F.sum("neg") > 0)
+    ranked = running_totals(hist, group_cols, "low", ["neg"], descending=False)
+    return ranked.groupBy(*group_cols).agg(
+        F.when(both, F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") / 2)) / (F.sum("pos") * F.sum("neg"))).alias("roc_auc_approx"),
+        F.sum("pos").cast("long").alias("positives"),
+        F.sum("neg").cast("long").alias("negatives"),
+    )

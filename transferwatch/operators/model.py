@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferwatch.functions.columns import epoch_micros
+from transferwatch.operators.joins import join_profile
 from transferwatch.operators.running import running_totals
 from transferwatch.schema import CATEGORICAL_FEATURES, FEATURE_COLUMNS
 
 # Default boosting settings: 500 rounds, learning rate 0.05, depth 6, seed 42.
 DEFAULT_ROUNDS = 500
+TRAIN_PARTITIONS = 64
 LEARNING_RATE = 0.05
 MAX_DEPTH = 6
 SEED = 42
@@ -92,7 +94,7 @@ def encode_scoring(rows: DataFrame, enc: CategoryEncoding) -> DataFrame:
             F.col("value").alias(c),
             ((F.col("frauds") + F.lit(enc.weight * enc.prior)) / (F.col("rows") + F.lit(enc.weight))).alias(encoded_name(c)),
         )
-        out = out.join(stats, c, "left").withColumn(encoded_name(c), F.coalesce(encoded_name(c), F.lit(enc.prior)))
+        out = join_profile(out, stats, [c]).withColumn(encoded_name(c), F.coalesce(encoded_name(c), F.lit(enc.prior)))
     return out
 
 
@@ -104,7 +106,9 @@ def assemble(df: DataFrame) -> DataFrame:
 
 def fit_classifier(train_vectors: DataFrame, label: str, rounds: int = DEFAULT_ROUNDS) -> GBTClassificationModel:
     """Gradient-boosted trees with log loss, no class weights and no early stopping."""
-    data = train_vectors.select("features", F.col(label).cast("double").alias("label")).persist()
+    # A fixed order of rows: the trees' split points come from a sample of rows taken in order.
+    ordered = train_vectors.repartition(TRAIN_PARTITIONS, "row_idx").sortWithinPartitions("row_idx")
+    data = ordered.select("features", F.col(label).cast("double").alias("label")).persist()
     try:
         gbt = GBTClassifier(
             featuresCol="features",

@@ -149,36 +149,47 @@ def period_cutoff(b: SplitBoundaries, period: str) -> _dt.datetime | None:
     }[period]
 
 
-def split_summary(spark: SparkSession, p2p: DataFrame, trans: DataFrame, b: SplitBoundaries) -> DataFrame:
-    """Rows, fraud and payments per period, the size of each period's history and its cold starts.
+def period_counts(p2p: DataFrame, b: SplitBoundaries, by: list[str]) -> DataFrame:
+    """Rows, fraud and rows of unseen senders and recipients per period and ``by``.
 
-    A sender is unseen in a period when its first transfer as a sender is not
-    earlier than the period's cutoff; likewise for recipients.  One pass over
-    each log: first-seen times come from an aggregate joined back by key.
+    A sender is unseen in a period when its first transfer as a sender is not earlier than the
+    period's cutoff; likewise for recipients.  Rows are counted per account and period before an
+    account's first transfer is looked up, so a hot account is a few rows.
     """
-    cutoff_col = F.lit(None).cast("timestamp_ntz")
+    cutoff = F.lit(None).cast("timestamp_ntz")
     for period in PERIODS[1:]:
         c = period_cutoff(b, period)
         if c is not None:
-            cutoff_col = F.when(F.col("period") == period, ntz_literal(c)).otherwise(cutoff_col)
-
-    first_send = p2p.groupBy("UserID").agg(F.min("EventTime").alias("first_send"))
-    first_receive = p2p.groupBy("RecipientID").agg(F.min("EventTime").alias("first_receive"))
-    labelled = (
-        p2p.select("UserID", "RecipientID", "EventTime", "IsFraud")
-        .withColumn("period", period_label(b))
-        .withColumn("cutoff", cutoff_col)
-        .join(first_send, "UserID", "left")
-        .join(first_receive, "RecipientID", "left")
+            cutoff = F.when(F.col("period") == period, ntz_literal(c)).otherwise(cutoff)
+    rows = p2p.withColumn("period", period_label(b))
+    groups = ["period", *by]
+
+    def unseen(account: str, name: str) -> DataFrame:
+        counted = rows.groupBy(account, *groups).agg(F.count(F.lit(1)).alias("n"), F.min("EventTime").alias("t"))
+        first = F.min("t").over(Window.partitionBy(account))
+        late = counted.withColumn("first", first).withColumn("n", F.when(F.col("first") >= cutoff, F.col("n")).otherwise(0))
+        return late.groupBy(*groups).agg(F.sum("n").cast("long").alias(name))
+
+    out = rows.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("p2p_rows"), F.sum((F.col("IsFraud") == 1).cast("long")).alias("fraud_rows")
     )
-    p2p_stats = labelled.groupBy("period").agg(
-        F.count(F.lit(1)).alias("p2p_rows"),
-        F.sum(F.when(F.col("IsFraud") == 1, 1).otherwise(0)).cast("long").alias("fraud_rows"),
-        F.sum(F.when(F.col("first_send") >= F.col("cutoff"), 1).otherwise(0)).cast("long").alias("unseen_senders"),
-        F.sum(F.when(F.col("first_receive") >= F.col("cutoff"), 1).otherwise(0))
-        .cast("long")
-        .alias("unseen_recipients"),
+    # Currency and period are never null, so these few rows join by equality.
+    return out.join(unseen("UserID", "unseen_senders"), groups).join(unseen("RecipientID", "unseen_recipients"), groups)
+
+
+def split_summary_by_currency(p2p: DataFrame, b: SplitBoundaries) -> DataFrame:
+    """`split_summary`'s transfer counts for each currency as stored; a sender known from another currency is not unseen."""
+    early = F.col("period") == "warmup"
+    counts = period_counts(p2p, b, ["Currency"])
+    return counts.select(
+        "period", "Currency", "p2p_rows", "fraud_rows",
+        *(F.when(~early, F.col(c)).alias(c) for c in ("unseen_senders", "unseen_recipients")),
     )
+
+
+def split_summary(spark: SparkSession, p2p: DataFrame, trans: DataFrame, b: SplitBoundaries) -> DataFrame:
+    """Rows, fraud and payments per period, the size of each period's history and its cold starts."""
+    p2p_stats = period_counts(p2p, b, [])
     trans_stats = (
         trans.select("EventTime")
         .withColumn("period", period_label(b))

@@ -8,6 +8,8 @@ so filters on ``EventTime`` reach the Parquet scans.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +36,12 @@ TRANS_COLS = list(TRANS_LOG_COLUMNS)
 
 def scan_p2p_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transfer log bound by name to its declared types; fails on a missing or empty source."""
-    return scan_p2p_log(spark, table_path(tables_dir, "p2p_log")).select(*P2P_COLS)
+    return scan_p2p_log(spark, table_path(tables_dir, "p2p_log"))
 
 
 def scan_trans_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payment log bound by name to its declared types; fails on a missing or empty source."""
-    return scan_trans_log(spark, table_path(tables_dir, "trans_log")).select(*TRANS_COLS)
+    return scan_trans_log(spark, table_path(tables_dir, "trans_log"))
 
 
 def scan_p2p_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -421,3 +423,16 @@ FROM p2p_log
 SCAN_P2P_LOG_SQL = "SELECT row_idx, EventTime, UserID, RecipientID, Amount, Currency, IsFraud FROM p2p_log"
 SCAN_TRANS_LOG_SQL = "SELECT EventTime, UserID, MerchantID, Amount, Country, TransactionSuccessful FROM trans_log"
 SCAN_P2P_BATCH_SQL = "SELECT batch_id, row_idx, EventTime, UserID, RecipientID, Amount, Currency, memo FROM p2p_batch"
+
+
+def split_summary_by_currency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, fraud and cold starts of each period per currency, to see which currency drifts."""
+    p2p = load_p2p_log(spark, tables_dir)
+    return splits.split_summary_by_currency(p2p, splits.split_boundaries(p2p))
+
+
+def pair_first_seen_job(spark: SparkSession, tables_dir: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """When each sender first paid each recipient before ``as_of`` (the test period's start), to explain first-time-pair alerts."""
+    p2p = load_p2p_log(spark, tables_dir)
+    history = splits.before(p2p, as_of or splits.split_boundaries(p2p).test_start)
+    return history.groupBy("UserID", "RecipientID").agg(F.min("EventTime").alias("first_seen"))

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferwatch.functions.columns import ntz_literal
+from transferwatch.functions.columns import month_start, ntz_literal
 from transferwatch.operators import metrics as M
 from transferwatch.schema import MIN_RECALL
 from transferwatch.sources.exports import metrics_report_roundtrip, predictions_csv_roundtrip
@@ -121,9 +121,7 @@ def daily_alert_rates_job(spark: SparkSession, tables_dir: str, t: float = 0.5)
 
 def monthly_score_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC-AUC and average precision per model version and calendar month, to spot drift."""
-    rows = _eval_rows(spark, tables_dir).withColumn(
-        "month_start", F.date_trunc("month", "EventTime").cast("timestamp_ntz")
-    )
+    rows = _eval_rows(spark, tables_dir).withColumn("month_start", month_start("EventTime"))
     groups = ["model_version", "month_start"]
     ranking = M.ranking_metrics(rows, groups)
     return ranking.select(
@@ -131,7 +129,8 @@ def monthly_score_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame
         (F.col("positives") + F.col("negatives")).alias("labelled_rows"),
         "positives",
         "roc_auc",
-        "average_precision",
+        # A month without both classes says nothing about ranking.
+        F.when(F.col("negatives") > 0, F.col("average_precision")).alias("average_precision"),
     )
 
 
@@ -349,6 +348,6 @@ SELECT model_version, CAST(month_start AS TIMESTAMP) AS month_start, CAST(any_va
        CAST(any_value(P) AS BIGINT) AS positives,
        CASE WHEN any_value(P) > 0 AND any_value(N) > 0
             THEN sum(CAST(neg AS DOUBLE) * (tp - pos + pos / 2.0)) / (CAST(any_value(P) AS DOUBLE) * any_value(N)) END AS roc_auc,
-       CASE WHEN any_value(P) > 0 THEN sum(pos * (tp / (tp + fp))) / any_value(P) END AS average_precision
+       CASE WHEN any_value(P) > 0 AND any_value(N) > 0 THEN sum(pos * (tp / (tp + fp))) / any_value(P) END AS average_precision
 FROM curve GROUP BY model_version, month_start
 """

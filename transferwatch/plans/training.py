@@ -34,9 +34,10 @@ from transferwatch.operators.model import (
     score,
 )
 from transferwatch.schema import CATEGORICAL_FEATURES, FEATURE_COLUMNS, MIN_RECALL, TARGET_COLUMN
-from transferwatch.sources.exports import metrics_report_roundtrip, read_metrics_json
+from transferwatch.sources.exports import metrics_report_roundtrip
 from transferwatch.sources.store import (
     Bundle,
+    MissingArtifactError,
     find_bundle,
     input_fingerprint,
     load_bundle,
@@ -140,25 +141,21 @@ def train_bundle(
     return load_bundle(spark, path)
 
 
-_SESSION_BUNDLES: dict[str, str] = {}
+def model_registry(spark: SparkSession) -> str:
+    return workspace_path(spark, "models", "registry")
 
 
-def _model_key(spark: SparkSession, tables_dir: str, rounds: int) -> str:
+def model_key(spark: SparkSession, tables_dir: str, rounds: int = DEFAULT_ROUNDS) -> str:
     """Registry key of a bundle: the input logs' file fingerprint and the training settings."""
     logs = [table_path(tables_dir, "p2p_log"), table_path(tables_dir, "trans_log")]
     return f"{input_fingerprint(spark, *logs)}|rounds={rounds}"
 
 
-def ensure_bundle(spark: SparkSession, tables_dir: str, rounds: int = DEFAULT_ROUNDS) -> Bundle:
-    """The bundle trained on these logs with these settings, training it first if none is registered."""
-    key = _model_key(spark, tables_dir, rounds)
-    registry = workspace_path(spark, "models", "registry")
-    path = _SESSION_BUNDLES.get(key) or find_bundle(spark, registry, key)
+def saved_bundle(spark: SparkSession, path: str | None = None) -> Bundle:
+    """The bundle at ``path``, or the newest one registered; an error if there is none.  Never trains."""
+    path = path or find_bundle(spark, model_registry(spark))
     if path is None:
-        report, bundle = train_fraud_model(spark, tables_dir, rounds)
-        report.collect()
-        return bundle
-    _SESSION_BUNDLES[key] = path
+        raise MissingArtifactError("no model bundle was ever saved; train one first")
     return load_bundle(spark, path)
 
 
@@ -185,69 +182,51 @@ def train_fraud_model(spark: SparkSession, tables_dir: str, rounds: int = DEFAUL
     table_dir = workspace_path(spark, "feature_tables", _tables_key(tables_dir))
     features = build_training_feature_sets(spark, p2p, trans, table_dir)
     bundle = train_bundle(spark, features, workspace_path(spark, "models", "bundles"), rounds)
-    key = _model_key(spark, tables_dir, rounds)
-    register_bundle(spark, workspace_path(spark, "models", "registry"), key, bundle.path)
-    _SESSION_BUNDLES[key] = bundle.path
+    register_bundle(spark, model_registry(spark), model_key(spark, tables_dir, rounds), bundle.path)
     test = features.filter(F.col("split") == "test").withColumn("IsFraud", F.col(TARGET_COLUMN))
     scores = _score_rows((bundle.model, bundle.encoding), test)
     report = metrics_report_roundtrip(spark, report_for(scores, bundle.threshold), f"{bundle.path}/metrics", [])
     return report, bundle
 
 
-def train_fraud_model_job(spark: SparkSession, tables_dir: str, retrain: bool = False) -> DataFrame:
-    """Train and save a bundle; return the held-out test report (also written as JSON).
-
-    Training is deterministic (fixed seed, same rows), so when a bundle was
-    already trained on the same rows with the same settings its stored report
-    is returned instead of fitting again, unless ``retrain`` is set.
-    """
-    if not retrain:
-        key = _model_key(spark, tables_dir, DEFAULT_ROUNDS)
-        path = _SESSION_BUNDLES.get(key) or find_bundle(spark, workspace_path(spark, "models", "registry"), key)
-        if path is not None:
-            try:
-                return read_metrics_json(spark, f"{path}/metrics", [], {})
-            except Exception:  # an older bundle without its report: train again
-                pass
+def train_fraud_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, save and register a bundle; return its held-out test report (also written as JSON)."""
     report, _ = train_fraud_model(spark, tables_dir)
     return report
 
 
-def evaluate_saved_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recompute the test report for the bundle saved for these logs, without training.
-
-    (A bundle is trained first only when none was ever saved for these inputs.)
-    """
-    bundle = ensure_bundle(spark, tables_dir)
+def evaluate_saved_model_job(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """Recompute the held-out test report of a saved bundle (the newest by default), without training."""
+    bundle = saved_bundle(spark, bundle_path)
     report = report_for(test_scores(spark, tables_dir, bundle), bundle.threshold)
     return metrics_report_roundtrip(spark, report, workspace_path(spark, "reports", new_run_id()), [])
 
 
-def train_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of the validation rows by the classifier fitted on model-train rows."""
-    bundle = ensure_bundle(spark, tables_dir)
+def train_classifier_job(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """Scores of the validation rows by a saved bundle's classifier, which was fitted on model-train rows."""
+    bundle = saved_bundle(spark, bundle_path)
     table_dir = workspace_path(spark, "feature_tables", _tables_key(tables_dir))
     features = load_feature_table(spark, table_dir)
     val = features.filter(F.col("split") == "validation").withColumn("IsFraud", F.col(TARGET_COLUMN))
     return _score_rows((bundle.model, bundle.encoding), val).select(*SCORE_COLUMNS)
 
 
-def select_model_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def select_model_threshold_job(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """The validation threshold of the trained classifier: threshold, precision, recall."""
-    scores = train_classifier_job(spark, tables_dir)
+    scores = train_classifier_job(spark, tables_dir, bundle_path)
     threshold, precision, recall = choose_threshold(scores)
     return spark.createDataFrame([(threshold, precision, recall)], "threshold double, precision double, recall double")
 
 
-def score_transfers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_transfers_job(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Fraud probability of every held-out test transfer."""
-    bundle = ensure_bundle(spark, tables_dir)
+    bundle = saved_bundle(spark, bundle_path)
     return test_scores(spark, tables_dir, bundle).select(*SCORE_COLUMNS)
 
 
-def model_bundle_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_bundle_roundtrip_job(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Save the trained model and threshold as a new bundle, load it back, and score with both."""
-    original = ensure_bundle(spark, tables_dir)
+    original = saved_bundle(spark, bundle_path)
     copy_path = save_bundle(
         spark, workspace_path(spark, "models", "copies"), original.model, original.encoding, original.threshold
     )

@@ -16,6 +16,7 @@ import datetime as _dt
 import json
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,10 @@ def read_records(spark: SparkSession, path: str) -> list[dict]:
     """All records appended at ``path``; none when nothing was written yet."""
     try:
         rows = spark.read.text(path).collect()
-    except Exception:  # no record written yet
-        return []
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":  # no record written yet
+            return []
+        raise
     return [json.loads(r[0]) for r in rows if r[0]]
 
 
@@ -66,7 +69,7 @@ def save_feature_table(spark: SparkSession, features: DataFrame, table_dir: str)
     _write_record(
         spark,
         f"{table_dir}/manifest",
-        {"path": data_path, "columns": features.columns, "written_at": _dt.datetime.now().isoformat()},
+        {"path": data_path, "columns": features.columns, "written_at": _dt.datetime.now(_dt.timezone.utc).isoformat()},
     )
     return data_path
 
@@ -114,7 +117,7 @@ def save_bundle(
         "prior": encoding.prior,
         "prior_weight": encoding.weight,
         "encoded_columns": list(encoding.tables),
-        "saved_at": _dt.datetime.now().isoformat(),
+        "saved_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
         **(info or {}),
     }
     _write_record(spark, f"{path}/manifest", manifest)
@@ -151,12 +154,12 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 def register_bundle(spark: SparkSession, registry: str, key: str, path: str) -> None:
     """Record that the bundle at ``path`` was trained for inputs and settings ``key``."""
-    _write_record(spark, registry, {"key": key, "path": path, "registered_at": _dt.datetime.now().isoformat()})
+    _write_record(spark, registry, {"key": key, "path": path, "registered_at": _dt.datetime.now(_dt.timezone.utc).isoformat()})
 
 
-def find_bundle(spark: SparkSession, registry: str, key: str) -> str | None:
-    """The newest bundle registered for ``key``, or None."""
-    hits = [r for r in read_records(spark, registry) if r.get("key") == key]
+def find_bundle(spark: SparkSession, registry: str, key: str | None = None) -> str | None:
+    """The newest bundle registered (for ``key``, if given), or None."""
+    hits = [r for r in read_records(spark, registry) if key in (None, r["key"])]
     return max(hits, key=lambda r: r["registered_at"])["path"] if hits else None
 
 

@@ -69,7 +69,10 @@ def require_rows(df: DataFrame, source: str) -> DataFrame:
 
 def scan_p2p_log(spark: SparkSession, path: str, fmt: str = "parquet", check_rows: bool = True) -> DataFrame:
     """The labelled transfer log with its declared column types."""
-    df = bind_columns(read_source(spark, path, fmt), P2P_LOG_COLUMNS, "p2p_log")
+    df = read_source(spark, path, fmt)
+    if fmt == "csv" and "row_idx" not in df.columns:
+        df = df.withColumnRenamed("_c0", "row_idx")  # exports leave the name of their index column empty
+    df = bind_columns(df, P2P_LOG_COLUMNS, "p2p_log")
     return require_rows(df, "p2p_log") if check_rows else df
 
 

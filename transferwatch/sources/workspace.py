@@ -18,14 +18,13 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a new local one only for local sessions."""
-    root = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(_CONF_KEY, None)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"{_CONF_KEY} is not set; a cluster session needs a shared checkpoint folder"
             )
         root = tempfile.mkdtemp(prefix="transferwatch-")
-        spark.conf.set(_CONF_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

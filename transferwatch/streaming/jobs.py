@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transferwatch.functions.columns import hour_start
 from transferwatch.operators.metrics import LABEL, SCORE
 from transferwatch.schema import P2P_BATCH_COLUMNS, P2P_LOG_COLUMNS, SCORED_TRANSFERS_COLUMNS
 from transferwatch.streaming.sink import EpochSink
@@ -107,7 +108,7 @@ def stream_hourly_transfers(
 ) -> DataFrame:
     """Transfers, confirmed fraud and amounts per calendar hour of event time, late rows included."""
     transfers = _stream(spark, landing_dir, P2P_LOG_COLUMNS, files_per_trigger)
-    hourly = transfers.groupBy(F.date_trunc("hour", "EventTime").cast("timestamp_ntz").alias("hour_start")).agg(
+    hourly = transfers.groupBy(hour_start("EventTime").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("transfers"),
         F.sum(F.when(F.col("IsFraud") == 1, 1).otherwise(0)).cast("long").alias("fraud_transfers"),
         F.sum("Amount").alias("amount_sum"),
