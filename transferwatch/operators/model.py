@@ -31,7 +31,7 @@ from transferwatch.schema import CATEGORICAL_FEATURES, FEATURE_COLUMNS
 
 # Default boosting settings: 500 rounds, learning rate 0.05, depth 6, seed 42.
 DEFAULT_ROUNDS = 500
-TRAIN_PARTITIONS = 64
+ROWS_PER_PARTITION = 50_000
 LEARNING_RATE = 0.05
 MAX_DEPTH = 6
 SEED = 42
@@ -106,8 +106,9 @@ def assemble(df: DataFrame) -> DataFrame:
 
 def fit_classifier(train_vectors: DataFrame, label: str, rounds: int = DEFAULT_ROUNDS) -> GBTClassificationModel:
     """Gradient-boosted trees with log loss, no class weights and no early stopping."""
-    # A fixed order of rows: the trees' split points come from a sample of rows taken in order.
-    ordered = train_vectors.repartition(TRAIN_PARTITIONS, "row_idx").sortWithinPartitions("row_idx")
+    # The same order of rows in every run: the trees' split points come from a sample taken in order.
+    partitions = max(8, train_vectors.count() // ROWS_PER_PARTITION)
+    ordered = train_vectors.repartition(partitions, "row_idx").sortWithinPartitions("row_idx")
     data = ordered.select("features", F.col(label).cast("double").alias("label")).persist()
     try:
         gbt = GBTClassifier(
