@@ -66,3 +66,15 @@ def test_a_repaired_batch_is_scored_once(spark, sf01, trained):
     run(good)
     scored = [r["batch_id"] for r in store.read_records(spark, f"{state}/ledger") if r["status"] == "scored"]
     assert sorted(scored) == sorted(ids)
+
+
+def test_every_delivery_is_summarised(spark, sf01, trained):
+    _, bundle = trained
+    rows = {r.batch_id: r.n for r in load_p2p_batch(spark, sf01).groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
+    exported = inference.batch_inference_job(spark, sf01, bundle.path)
+    alerts = {r.batch_id: r.n for r in exported.groupBy("batch_id").agg(F.sum((F.col("fraud_score") >= bundle.threshold).cast("int")).alias("n")).collect()}
+    got = {r.batch_id: r for r in inference.batch_alert_summary_job(spark, sf01, bundle.path).collect()}
+    assert {b: r.rows for b, r in got.items()} == rows and alerts
+    for b, r in got.items():
+        assert (r.scored_rows, r.alerts) == ((rows[b], alerts[b]) if b in alerts else (0, 0))
+        assert (r.bundle, r.threshold) == ((bundle.path, bundle.threshold) if b in alerts else (None, None))
