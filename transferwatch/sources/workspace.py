@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -38,3 +38,13 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
 def new_run_id() -> str:
     """A unique id for one write, so reruns never overwrite or delete earlier output."""
     return uuid.uuid4().hex
+
+
+def stored(df: DataFrame, *name: str) -> DataFrame:
+    """``df`` written to a new folder of the workspace and read back.
+
+    This cuts the lineage: a lost executor costs only the tasks that it ran.
+    """
+    path = workspace_path(df.sparkSession, *name, new_run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
