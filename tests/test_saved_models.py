@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from transferwatch.plans import inference, training
+from transferwatch.operators import splits
+from transferwatch.operators.features import build_features
+from transferwatch.plans import inference, replay, training
 from transferwatch.sources import store
 from transferwatch.sources.tables import load_p2p_batch, load_p2p_log, load_trans_log
 from transferwatch.sources.workspace import new_run_id, workspace_path
@@ -78,3 +80,25 @@ def test_every_delivery_is_summarised(spark, sf01, trained):
     for b, r in got.items():
         assert (r.scored_rows, r.alerts) == ((rows[b], alerts[b]) if b in alerts else (0, 0))
         assert (r.bundle, r.threshold) == ((bundle.path, bundle.threshold) if b in alerts else (None, None))
+
+
+def test_a_replayed_day_sees_only_what_came_before_it(spark, sf01, trained):
+    _, bundle = trained
+    p2p, trans = load_p2p_log(spark, sf01), load_trans_log(spark, sf01)
+    days = {r.event_date: r for r in replay.replay_saved_model_job(spark, sf01, bundle.path).collect()}
+    start = splits.split_boundaries(p2p).test_start
+    assert sum(r.rows for r in days.values()) == splits.between(p2p, start, None).count()
+    assert all(r.TN + r.FP + r.FN + r.TP == r.rows and r.TP + r.FN == r.fraud_rows for r in days.values())
+    day = max(days.values(), key=lambda r: r.rows)
+    before = splits.before(p2p, day.cutoff), splits.before(trans, day.cutoff)
+    assert (day.p2p_history_rows, day.trans_history_rows) == tuple(h.count() for h in before)
+    rows = splits.between(p2p, day.cutoff, None).filter(F.to_date("EventTime") == day.event_date)
+    scored = inference.score_batches(build_features(rows, *before, keep=["IsFraud"]), bundle)
+    alerts = {(r.IsFraud, r.is_fraud_pred): r["count"] for r in scored.groupBy("IsFraud", "is_fraud_pred").count().collect()}
+    assert [alerts.get(k, 0) for k in ((0, 0), (0, 1), (1, 0), (1, 1))] == [day.TN, day.FP, day.FN, day.TP]
+
+
+def test_a_day_without_history_is_an_error(spark, sf01, trained):
+    p2p, trans = load_p2p_log(spark, sf01), load_trans_log(spark, sf01)
+    with pytest.raises(replay.NoHistoryError):
+        replay.replay_days(p2p, p2p, trans, trained[1])

@@ -11,6 +11,7 @@ from transferwatch.schema import (
     SCORED_TRANSFERS_COLUMNS,
     TRANS_LOG_COLUMNS,
 )
+from transferwatch.sources.exports import CSV_READ_OPTIONS
 
 
 class SourceError(ValueError):
@@ -30,7 +31,7 @@ def read_source(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     """
     reader = spark.read
     if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
+        reader = reader.options(**CSV_READ_OPTIONS)
     try:
         return reader.format(fmt).load(path)
     except Exception as exc:  # missing path, unreadable footer, ...
