@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transferwatch.sources.tables import table_path
-from transferwatch.sources.workspace import new_run_id, workspace_path
+from transferwatch.sources.workspace import stored
+
+__all__ = ["WHITE_SPACE", "read_table", "semi_join", "split_join", "spread", "stored", "unused_name", "whole_runs"]
 
 #: One or more of the six ASCII white-space characters.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -20,16 +22,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder of the shared workspace and read back.
-
-    This cuts the lineage: a lost executor costs only the tasks that it ran.
-    """
-    path = workspace_path(df.sparkSession, "llm", name, new_run_id())
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def split_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Equi-join on ``key`` whose hot keys Spark can split at run time.
 
