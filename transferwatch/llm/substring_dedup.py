@@ -112,11 +112,13 @@ def repeated_windows(docs: DataFrame, length: int, anchor_words: int) -> DataFra
     runs = stored(docs.filter("doc_id is not null").mapInArrow(
         _find_stretches(length, anchor_words), "row_key long, doc_id long, anchor long, stretch long, start int, windows int"
     ), "stretches")
-    firsts = runs.groupBy("stretch").agg(F.first("anchor").alias("anchor"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    # Anchor and stretch are hashes of their own: together they tell different words apart in any corpus.
+    firsts = runs.groupBy("stretch", "anchor").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     firsts = stored(firsts, "first_stretches")
     shared = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1")
-    firsts = split_join(firsts, shared, "anchor", "left").filter("copies > 1 or variants > 1").select("stretch", "first_id", "variants")
-    known = stored(split_join(runs, firsts, "stretch").filter("first_id < doc_id or variants > 1").select(
+    firsts = split_join(firsts, shared, "anchor", "left").filter("copies > 1 or variants > 1").select(
+        "stretch", F.col("anchor").alias("first_anchor"), "first_id", "variants")
+    known = stored(split_join(runs, firsts, "stretch").filter("anchor = first_anchor and (first_id < doc_id or variants > 1)").select(
         "row_key", "start", "windows", (F.col("first_id") < F.col("doc_id")).alias("whole")), "shared_stretches")
 
     parts = known.filter("not whole").groupBy("row_key").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
