@@ -73,7 +73,7 @@ def stretches(words: np.ndarray, length: int, anchor_words: int) -> tuple[np.nda
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``row_key`` tells rows apart even where ids are missing or repeat."""
+    """``row_key`` and ``doc_id`` together tell rows apart even where ids repeat."""
     slim = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return slim.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
@@ -98,35 +98,39 @@ def _list_windows(length: int):
         for batch in batches:
             for key, doc_id, text, parts in zip(*(batch[c].to_pylist() for c in ("row_key", "doc_id", "text", "parts"))):
                 windows = sequence_hashes(word_hashes(text.encode("utf-8", "replace")), length)
-                at = np.unique(np.concatenate([np.arange(p["start"], p["start"] + p["windows"]) for p in parts]))
+                sizes = [p["windows"] for p in parts]
+                at, first = np.unique(np.concatenate([np.arange(p["start"], p["start"] + p["windows"]) for p in parts]), return_index=True)
+                anchors = np.repeat(np.array([p["anchor"] for p in parts], np.int64), sizes)[first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), key)), pa.array(np.full(len(at), doc_id)), pa.array(windows[at].view(np.int64)), pa.array(at, pa.int32())],
-                    ["row_key", "doc_id", "window", "start"],
+                    [pa.array(np.full(len(at), key)), pa.array(np.full(len(at), doc_id)), pa.array(anchors), pa.array(windows[at].view(np.int64)), pa.array(at, pa.int32())],
+                    ["row_key", "doc_id", "anchor", "window", "start"],
                 )
 
     return find
 
 
 def repeated_windows(docs: DataFrame, length: int, anchor_words: int) -> DataFrame:
-    """``row_key``, ``start`` and ``windows``: runs of windows whose words also start in a smaller document."""
+    """``row_key``, ``doc_id``, ``start`` and ``windows``: runs of windows whose words also start in a smaller document."""
     runs = stored(docs.filter("doc_id is not null").mapInArrow(
         _find_stretches(length, anchor_words), "row_key long, doc_id long, anchor long, stretch long, start int, windows int"
     ), "stretches")
-    # Anchor and stretch are hashes of their own: together they tell different words apart in any corpus.
+    # The anchor is a hash of its own, so with it a stretch or a window is known by 128 bits in all.
     firsts = runs.groupBy("stretch", "anchor").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     firsts = stored(firsts, "first_stretches")
     shared = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1")
     firsts = split_join(firsts, shared, "anchor", "left").filter("copies > 1 or variants > 1").select(
         "stretch", F.col("anchor").alias("first_anchor"), "first_id", "variants")
     known = stored(split_join(runs, firsts, "stretch").filter("anchor = first_anchor and (first_id < doc_id or variants > 1)").select(
-        "row_key", "start", "windows", (F.col("first_id") < F.col("doc_id")).alias("whole")), "shared_stretches")
+        "row_key", "doc_id", "anchor", "start", "windows", (F.col("first_id") < F.col("doc_id")).alias("whole")), "shared_stretches")
 
-    parts = known.filter("not whole").groupBy("row_key").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
-    listed = stored(docs.join(parts, "row_key").select("row_key", "doc_id", "text", "parts").mapInArrow(
-        _list_windows(length), "row_key long, doc_id long, window long, start int"), "windows")
-    least = listed.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
-    extended = split_join(listed, least, "window").filter("first_id < doc_id").select("row_key", "start", F.lit(1).alias("windows"))
-    return known.filter("whole").select("row_key", "start", "windows").union(extended)
+    parts = known.filter("not whole").groupBy("row_key", "doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("parts"))
+    listed = stored(docs.join(parts, ["row_key", "doc_id"]).select("row_key", "doc_id", "text", "parts").mapInArrow(
+        _list_windows(length), "row_key long, doc_id long, anchor long, window long, start int"), "windows")
+    least = listed.groupBy("window", F.col("anchor").alias("first_anchor")).agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
+    extended = split_join(listed, least, "window").filter("anchor = first_anchor and first_id < doc_id").select(
+        "row_key", "doc_id", "start", F.lit(1).alias("windows"))
+    return known.filter("whole").select("row_key", "doc_id", "start", "windows").union(extended)
 
 
 def _cut_repeats(length: int):
@@ -161,8 +165,8 @@ def remove_repeats(docs: DataFrame, length: int = MIN_WORDS, anchor_words: int =
     and repeats within one document (or between rows of one id) stay.  An empty table gives no rows.
     """
     keyed = _keyed(docs)
-    runs = repeated_windows(keyed, length, anchor_words).groupBy("row_key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    return keyed.join(runs, "row_key", "left").select("doc_id", "text", "runs").mapInArrow(
+    runs = repeated_windows(keyed, length, anchor_words).groupBy("row_key", "doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    return keyed.join(runs, ["row_key", "doc_id"], "left").select("doc_id", "text", "runs").mapInArrow(
         _cut_repeats(length), "doc_id long, n_words long, n_removed long, kept_text string, repeats array<array<long>>")
 
 
