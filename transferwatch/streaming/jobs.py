@@ -67,9 +67,9 @@ def stream_sender_profiles(
         F.min(v).alias("mn"),
         F.max(v).alias("mx"),
     )
-    sink = EpochSink(spark, f"{state_dir}/pairs")
+    sink = EpochSink(spark, f"{state_dir}/pairs", ["UserID", "RecipientID"])
     _run(pairs, sink, f"{state_dir}/checkpoint", "update")
-    latest = sink.latest_per_key(["UserID", "RecipientID"])
+    latest = sink.latest()
     if latest is None:
         return spark.createDataFrame(
             [],
@@ -113,9 +113,9 @@ def stream_hourly_transfers(
         F.sum(F.when(F.col("IsFraud") == 1, 1).otherwise(0)).cast("long").alias("fraud_transfers"),
         F.sum("Amount").alias("amount_sum"),
     )
-    sink = EpochSink(spark, f"{state_dir}/hours")
+    sink = EpochSink(spark, f"{state_dir}/hours", ["hour_start"])
     _run(hourly, sink, f"{state_dir}/checkpoint", "update")
-    latest = sink.latest_per_key(["hour_start"])
+    latest = sink.latest()
     if latest is None:
         return spark.createDataFrame([], "hour_start timestamp_ntz, transfers bigint, fraud_transfers bigint, amount_sum double")
     return latest.select("hour_start", "transfers", "fraud_transfers", "amount_sum")
@@ -141,9 +141,9 @@ def stream_confusion_counts(
         F.count(s).alias("scored_rows"),
         n(alert).alias("alerts"),
     )
-    sink = EpochSink(spark, f"{state_dir}/versions")
+    sink = EpochSink(spark, f"{state_dir}/versions", ["model_version"])
     _run(counts, sink, f"{state_dir}/checkpoint", "update")
-    latest = sink.latest_per_key(["model_version"])
+    latest = sink.latest()
     if latest is None:
         return spark.createDataFrame(
             [], "model_version string, TN bigint, FP bigint, FN bigint, TP bigint, scored_rows bigint, alerts bigint"
@@ -151,29 +151,38 @@ def stream_confusion_counts(
     return latest.select("model_version", "TN", "FP", "FN", "TP", "scored_rows", "alerts")
 
 
+def announce_deliveries(deliveries: DataFrame, inbox_dir: str) -> None:
+    """Tell ``stream_batch_features`` of folders (``path``) whose files have all arrived: one small file for each."""
+    deliveries.select("path").write.mode("append").option("maxRecordsPerFile", 1).text(inbox_dir)
+
+
 def stream_batch_features(
     spark: SparkSession,
-    landing_dir: str,
+    inbox_dir: str,
     p2p: DataFrame,
     trans: DataFrame,
     state_dir: str,
-    files_per_trigger: int | None = 1,
+    deliveries_per_trigger: int = 64,
 ) -> DataFrame:
     """Featurize delivery batches as they land; each batch against history before its own earliest row.
 
-    Every micro-batch holds whole deliveries; each delivery's cutoff comes from
-    its own rows, never from the stream's progress.  Returns all published rows.
+    The stream reads announcements, not the deliveries' own files, so a delivery may have any number
+    of files and is never divided over micro-batches; one folder holds whole batches.  History is read once for
+    all deliveries of a micro-batch.  Each batch's cutoff comes from its own rows, never from the
+    stream's progress.  Returns all published rows.
     """
     from transferwatch.plans.inference import featurize_batches
 
-    deliveries = _stream(spark, landing_dir, P2P_BATCH_COLUMNS, files_per_trigger)
+    schema = _schema(P2P_BATCH_COLUMNS)
     sink = EpochSink(spark, f"{state_dir}/features")
 
-    def featurize(batch: DataFrame, epoch_id: int) -> None:
-        sink(featurize_batches(batch, p2p, trans), epoch_id)
+    def featurize(announced: DataFrame, epoch_id: int) -> None:
+        folders = [r[0] for r in announced.distinct().collect()]  # at most ``deliveries_per_trigger``
+        if folders:
+            sink(featurize_batches(spark.read.schema(schema).parquet(*folders), p2p, trans), epoch_id)
 
     q = (
-        deliveries.writeStream.foreachBatch(featurize)
+        spark.readStream.option("maxFilesPerTrigger", deliveries_per_trigger).text(inbox_dir).writeStream.foreachBatch(featurize)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -181,5 +190,5 @@ def stream_batch_features(
     q.awaitTermination()
     rows = sink.published()
     if rows is None:
-        return featurize_batches(spark.read.schema(_schema(P2P_BATCH_COLUMNS)).parquet(landing_dir).limit(0), p2p, trans)
+        return featurize_batches(spark.createDataFrame([], schema), p2p, trans)
     return rows.drop("_epoch")
