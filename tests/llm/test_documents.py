@@ -222,6 +222,14 @@ def test_licenses_are_found_where_they_stand(spark):
     assert got == [(0, "MIT", 1.0, 400), (0, "Apache-2.0", 1.0, 430 + words), (0, "Apache-2.0", 1.0, 437 + words), (1, "MIT", 1.0, 0)]
 
 
+@pytest.mark.parametrize("line", ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0."])
+def test_every_copy_of_a_repeated_license_line_is_found(line):
+    scanner, size = license_scan.Scanner(license_scan.TEMPLATES, license_scan.MIN_COVERAGE), len(line.split())
+    for before in range(size + 1):
+        text = " ".join([prose(1, 20 + before), *[line] * 5, prose(2, 9)])
+        assert [m[2] for m in scanner.scan(text)] == [20 + before + size * n for n in range(5)]
+
+
 def test_patience_pairs_rise_and_match():
     a, b = prose(1, 60).split(), prose(1, 60).split()
     b[10:20], b[40] = b[15:20] + b[10:15], "x"

@@ -108,51 +108,74 @@ def patience(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+class Template:
+    """A license's wording as words; ``seeds`` are its less common words with their first places."""
+
+    def __init__(self, name: str, text: str, min_coverage: float) -> None:
+        self.name, self.words = name, [w for w in plain_words(text) if w]
+        self.enough = min_coverage * len(self.words)
+        telling = {w for w in self.words if w not in COMMON} or set(self.words)
+        self.seeds = {w: self.words.index(w) for w in telling}
+        #: Seeds that a match holds at least, whichever words are missing.
+        self.needed = max(1, len(self.seeds) - int(len(self.words) - self.enough + 1e-9))
+
+    def match(self, words: list[str], start: int, end: int) -> tuple[int, int, int] | None:
+        """Number of matched words, first word and end of this license between two places, if it stands there."""
+        pairs = patience(words[start:end], self.words)
+        # Words matched far from the rest are chance.
+        while len(pairs) > 1 and pairs[1][0] - pairs[0][0] > 3 + pairs[1][1] - pairs[0][1]:
+            pairs.pop(0)
+        while len(pairs) > 1 and pairs[-1][0] - pairs[-2][0] > 3 + pairs[-1][1] - pairs[-2][1]:
+            pairs.pop()
+        if not pairs or len(pairs) < self.enough or pairs[-1][0] - pairs[0][0] >= 1.5 * len(self.words):
+            return None
+        return len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1
+
+
 class Scanner:
-    """Finds templates in texts; each template's less common words are its seeds."""
+    """Finds templates in texts."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...], min_coverage: float) -> None:
-        self.min_coverage = min_coverage
-        self.templates = [(name, [w for w in plain_words(text) if w]) for name, text in templates]
-        self.seeds: dict[str, list[int]] = {}
-        for i, (_, words) in enumerate(self.templates):
-            for word in {w for w in words if w not in COMMON} or set(words):
-                self.seeds.setdefault(word, []).append(i)
-        self.needed = [max(1, int(min_coverage * len({w for w in words if w not in COMMON}) / 2)) for _, words in self.templates]
+        self.templates = [Template(name, text, min_coverage) for name, text in templates]
+        self.seeds = {w for t in self.templates for w in t.seeds}
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """License, coverage, first word and end of each license in ``text``; of overlapping ones the best stays."""
-        words, near = plain_words(text), {}
+        words, places = plain_words(text), {}
         for i, word in enumerate(words):
-            for template in self.seeds.get(word, ()):
-                near.setdefault(template, []).append(i)
+            if word in self.seeds:
+                places.setdefault(word, []).append(i)
         found = []
-        for template, places in near.items():
-            name, wanted = self.templates[template]
-            start = 0
-            for n, place in enumerate(places):
-                if n + 1 == len(places) or places[n + 1] - place > len(wanted):
-                    if n + 1 - start >= self.needed[template]:
-                        found += self._align(name, wanted, words, places[start] - len(wanted), place + len(wanted) + 1)
-                    start = n + 1
+        for template in self.templates if places else ():
+            if len(template.seeds.keys() & places.keys()) >= template.needed:
+                found += self._align(template, words, places)
         chosen: list[tuple[str, float, int, int]] = []
         for match in sorted(found, key=lambda m: (-m[1], -(m[3] - m[2]), m[2], m[0])):
             if all(match[3] <= c[2] or match[2] >= c[3] for c in chosen):
                 chosen.append(match)
         return sorted(chosen, key=lambda m: m[2])
 
-    def _align(self, name: str, wanted: list[str], words: list[str], start: int, end: int) -> Iterator[tuple[str, float, int, int]]:
-        """Matches between two places, in steps of half a window, so that a repeated license stays unique in one."""
-        start, end, width = max(0, start), min(end, len(words)), 2 * len(wanted)
-        for at in range(start, max(start + 1, end - len(wanted)), max(1, len(wanted) // 2)):
-            pairs = patience(words[at : min(at + width, end)], wanted)
-            # Words matched far from the rest are chance.
-            while len(pairs) > 1 and pairs[1][0] - pairs[0][0] > 3 + pairs[1][1] - pairs[0][1]:
-                pairs.pop(0)
-            while len(pairs) > 1 and pairs[-1][0] - pairs[-2][0] > 3 + pairs[-1][1] - pairs[-2][1]:
-                pairs.pop()
-            if len(pairs) >= self.min_coverage * len(wanted) and pairs[-1][0] - pairs[0][0] < 1.5 * len(wanted):
-                yield name, len(pairs) / len(wanted), at + pairs[0][0], at + pairs[-1][0] + 1
+    def _align(self, template: Template, words: list[str], places: dict[str, list[int]]) -> Iterator[tuple[str, float, int, int]]:
+        """Matches of one template, each searched from where a seed says that the license starts.
+
+        The search goes on right behind a match, so that of many copies in a row each starts a search of its own.
+        """
+        size = len(template.words)
+        seeds = sorted((i, word) for word in template.seeds for i in places.get(word, ()))
+        done = 0
+        for start in sorted({i - template.seeds[word] for i, word in seeds}):
+            if start + size <= done:
+                continue
+            start = max(start, done)
+            end = start + size + size // 2 + 1
+            near = seeds[bisect_left(seeds, (start,)) : bisect_left(seeds, (end,))]
+            if len(near) < template.needed or len({word for _, word in near}) < template.needed:
+                continue
+            # The next copy's first words can hide this one's, so the license's own length is tried too.
+            matches = [m for stop in (start + size, end) if (m := template.match(words, start, stop))]
+            if matches:
+                matched, first, done = max(matches, key=lambda m: m[0])
+                yield template.name, matched / size, first, done
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
