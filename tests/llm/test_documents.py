@@ -230,6 +230,30 @@ def test_every_copy_of_a_repeated_license_line_is_found(line):
         assert [m[2] for m in scanner.scan(text)] == [20 + before + size * n for n in range(5)]
 
 
+@pytest.mark.parametrize("line,expected", [
+    ("Licensed under the Elastic License.", "Elastic"),
+    ("Licensed under the Apache License.", "Apache"),
+    ("Licensed under the Apache License 2.0.", "Apache-2.0"),
+    ("Distributed under the MIT Licence.", "MIT"),
+    ("Released under the BSD 3-Clause License.", "BSD-3-Clause"),
+    ("Licensed under the Unheard License.", None),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0"),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License.", "GPL"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+     "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1"),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+     "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "GPL-2.0"),
+])
+def test_a_license_is_reported_by_its_own_name_and_version(line, expected):
+    scanner = license_scan.Scanner(license_scan.TEMPLATES, license_scan.MIN_COVERAGE)
+    assert [m[0] for m in scanner.scan(f"{prose(1, 30)} {line} {prose(2, 30)}")] == [expected] * (expected is not None)
+
+
 def test_patience_pairs_rise_and_match():
     a, b = prose(1, 60).split(), prose(1, 60).split()
     b[10:20], b[40] = b[15:20] + b[10:15], "x"

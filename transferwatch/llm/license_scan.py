@@ -3,12 +3,14 @@
 A text is aligned with a license template on the words that occur exactly once in both: the
 longest increasing subsequence of their positions is kept as anchors, and each gap between
 anchors is aligned in the same way.  The share of the template's words that are matched is its
-coverage.  Only stretches of a text in which a template's less common words lie close together
+coverage.  Words that name the license or its version must all be there, side by side, whatever
+else is missing.  Only stretches of a text in which a template's less common words lie close together
 are aligned, so a license is found anywhere in a long text, and as often as it occurs.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -40,39 +42,86 @@ _BSD_GRANT = (
     "distribution."
 )
 _APACHE_NOTICE = (
-    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+    "Licensed under the {Apache License}, Version {2.0} (the \"License\"); you may not use this file except in compliance with "
     "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
 )
-_GPL_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU %s} "
+    "as published by the Free Software Foundation, either {version %s} of the License, or (at your option) any later "
     "version."
 )
+_GNU = (
+    ("GPL", "General Public License", ("1", "2", "3")),
+    ("LGPL", "Lesser General Public License", ("2.1", "3")),
+    ("LGPL", "Library General Public License", ("2",)),
+    ("AGPL", "Affero General Public License", ("1", "3")),
+)
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+#: Licenses that are cited by name, with the versions in use.
+_NAMED = (
+    ("MIT", "MIT", ()), ("ISC", "ISC", ()), ("BSD", "BSD", ()), ("BSD-2-Clause", "BSD 2-Clause", ()), ("BSD-2-Clause", "2-Clause BSD", ()),
+    ("BSD-3-Clause", "BSD 3-Clause", ()), ("BSD-3-Clause", "3-Clause BSD", ()), ("Apache", "Apache", ("1.0", "1.1", "2.0")), ("Elastic", "Elastic", ("2.0",)),
+    ("MPL", "Mozilla Public", ("1.1", "2.0")), ("EPL", "Eclipse Public", ("1.0", "2.0")), ("BSL", "Boost Software", ("1.0",)),
+    ("Artistic", "Artistic", ("1.0", "2.0")), ("Zlib", "zlib", ()), ("SSPL", "Server Side Public", ("1",)), ("BUSL", "Business Source", ("1.1",)),
+)
+
+
+def _gnu_templates() -> Iterator[tuple[str, str]]:
+    for name, words, versions in _GNU:
+        yield name, f"This work is licensed under the {{GNU {words}}}."
+        yield name, f"under the terms of the {{GNU {words}}}"
+        yield name, f"Licensed under the {{{name}}}."
+        for version in versions:
+            full = version if "." in version else f"{version}.0"
+            yield f"{name}-{full}", _GNU_NOTICE % (words, version)
+            for written in {version: 0, full: 0}:
+                yield f"{name}-{full}", f"This work is licensed under the {{GNU {words}}}, {{version {written}}}."
+                yield f"{name}-{full}", f"under the terms of the {{GNU {words}}}, {{version {written}}}"
+                yield f"{name}-{full}", f"Licensed under the {{GNU {words}}} {{v{written}}}."
+                for short in (f"{name}v{written}", f"{name}-{written}", f"{name} v{written}", f"{name} {written}", f"{name} version {written}"):
+                    yield f"{name}-{full}", f"Licensed under the {{{short}}}."
+
+
+def _creative_commons_templates() -> Iterator[tuple[str, str]]:
+    for short, long in _CREATIVE_COMMONS:
+        for code, words in {(short, long): 0, (short.replace("-", " "), long.replace("-", " ")): 0}:
+            yield f"CC-{short}", f"Licensed under {{CC {code}}}."
+            yield f"CC-{short}", f"This work is licensed under a {{Creative Commons {words} License}}."
+            for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+                yield f"CC-{short}-{version}", f"Licensed under {{CC {code} {version}}}."
+                yield f"CC-{short}-{version}", f"Licensed under {{CC-{short}-{version}}}."
+                yield f"CC-{short}-{version}", f"This work is licensed under a {{Creative Commons {words} {version}}} International License."
+
+
+def _named_templates() -> Iterator[tuple[str, str]]:
+    for name, words, versions in _NAMED:
+        for verb in ("Released", "Licensed"):
+            yield name, f"{verb} under the {{{words}}} {{License}}."
+            for version in versions:
+                yield f"{name}-{version}", f"{verb} under the {{{words}}} {{License}}, Version {{{version}}}."
+
+
 #: License and wording of grants and notices, as the licenses' own texts give them or as they are commonly cited.
+#: Words in braces name the license or its version.  A notice without a version gives a license without one.
 TEMPLATES = (
     ("MIT", _MIT_GRANT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
     ("ISC", _ISC_GRANT),
     ("BSD", _BSD_GRANT),
-    ("BSD", "Released under the BSD License."),
     ("Apache-2.0", _APACHE_NOTICE),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", _GPL_NOTICE),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *_named_templates(),
+    *_gnu_templates(),
+    *_creative_commons_templates(),
 )
 #: English words too common to point to a license.
 COMMON = frozenset("a above all an and any are as at by can do following for free from in is it may must not of or other that the this to under use with you".split())
 
 
 def plain_words(text: str) -> list[str]:
-    """Words in lower case without punctuation around them; a word of punctuation only is empty."""
-    return [w.strip("\"'()[]{}<>.,;:!?*#/|-") for w in text.lower().split()]
+    """Words in lower case and American spelling without punctuation around them; a word of punctuation only is empty."""
+    return [w.strip("\"'()[]{}<>.,;:!?*#/|-") for w in text.lower().replace("licence", "license").split()]
 
 
 def patience(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -109,15 +158,25 @@ def patience(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 
 class Template:
-    """A license's wording as words; ``seeds`` are its less common words with their first places."""
+    """A license's wording as words; ``seeds`` are its less common words with their first places.
+
+    ``names`` holds the places of each run of words that was in braces.
+    """
 
     def __init__(self, name: str, text: str, min_coverage: float) -> None:
-        self.name, self.words = name, [w for w in plain_words(text) if w]
+        self.name, self.words, self.names = name, [], []
+        for i, part in enumerate(re.split("[{}]", text)):
+            start = len(self.words)
+            self.words += [w for w in plain_words(part) if w]
+            if i % 2:
+                self.names.append(range(start, len(self.words)))
+        self.named = sum(map(len, self.names))
         self.enough = min_coverage * len(self.words)
         telling = {w for w in self.words if w not in COMMON} or set(self.words)
         self.seeds = {w: self.words.index(w) for w in telling}
         #: Seeds that a match holds at least, whichever words are missing.
         self.needed = max(1, len(self.seeds) - int(len(self.words) - self.enough + 1e-9))
+        self.must = {self.words[i] for run in self.names for i in run} & self.seeds.keys()
 
     def match(self, words: list[str], start: int, end: int) -> tuple[int, int, int] | None:
         """Number of matched words, first word and end of this license between two places, if it stands there."""
@@ -129,6 +188,10 @@ class Template:
             pairs.pop()
         if not pairs or len(pairs) < self.enough or pairs[-1][0] - pairs[0][0] >= 1.5 * len(self.words):
             return None
+        at = {j: start + i for i, j in pairs}
+        for run in self.names:
+            if not all(i in at for i in run) or sum(map(bool, words[at[run[0]] : at[run[-1]] + 1])) > len(run):
+                return None
         return len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1
 
 
@@ -140,17 +203,20 @@ class Scanner:
         self.seeds = {w for t in self.templates for w in t.seeds}
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """License, coverage, first word and end of each license in ``text``; of overlapping ones the best stays."""
+        """License, coverage, first word and end of each license in ``text``; of overlapping ones the best stays.
+
+        That is the one that names its license with the most words, then the one with the highest coverage.
+        """
         words, places = plain_words(text), {}
         for i, word in enumerate(words):
             if word in self.seeds:
                 places.setdefault(word, []).append(i)
         found = []
         for template in self.templates if places else ():
-            if len(template.seeds.keys() & places.keys()) >= template.needed:
-                found += self._align(template, words, places)
+            if template.must <= places.keys() and len(template.seeds.keys() & places.keys()) >= template.needed:
+                found += ((template.named, match) for match in self._align(template, words, places))
         chosen: list[tuple[str, float, int, int]] = []
-        for match in sorted(found, key=lambda m: (-m[1], -(m[3] - m[2]), m[2], m[0])):
+        for _, match in sorted(found, key=lambda f: (-f[0], -f[1][1], f[1][2] - f[1][3], f[1][2], f[1][0])):
             if all(match[3] <= c[2] or match[2] >= c[3] for c in chosen):
                 chosen.append(match)
         return sorted(chosen, key=lambda m: m[2])
