@@ -237,6 +237,11 @@ def test_every_copy_of_a_repeated_license_line_is_found(line):
     ("Distributed under the MIT Licence.", "MIT"),
     ("Released under the BSD 3-Clause License.", "BSD-3-Clause"),
     ("Licensed under the Unheard License.", None),
+    ("All rights reserved.", "All-Rights-Reserved"),
+    ("Some rights reserved.", None),
+    ("Alle Rechte vorbehalten.", "All-Rights-Reserved"),
+    ("Unauthorized copying of this file, via any medium is strictly prohibited.", "Proprietary"),
+    ("Proprietary and confidential.", "Proprietary"),
     ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
     ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
     ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0"),

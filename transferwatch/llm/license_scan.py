@@ -104,6 +104,22 @@ def _named_templates() -> Iterator[tuple[str, str]]:
                 yield f"{name}-{version}", f"{verb} under the {{{words}}} {{License}}, Version {{{version}}}."
 
 
+#: Notices that grant nothing: reserved rights, also in other languages, and proprietary works.
+_RESERVED = (
+    ("All-Rights-Reserved", "{All rights reserved}."),
+    ("All-Rights-Reserved", "{All rights are reserved}."),
+    ("All-Rights-Reserved", "{Tous droits réservés}."),
+    ("All-Rights-Reserved", "{Alle Rechte vorbehalten}."),
+    ("All-Rights-Reserved", "{Todos los derechos reservados}."),
+    ("All-Rights-Reserved", "{Tutti i diritti riservati}."),
+    ("All-Rights-Reserved", "{Todos os direitos reservados}."),
+    ("All-Rights-Reserved", "No part of this publication may be {reproduced}, distributed, or transmitted in any form or by any means, without the "
+                            "prior written {permission} of the publisher."),
+    ("Proprietary", "{Proprietary and confidential}."),
+    ("Proprietary", "{Confidential and proprietary}."),
+    ("Proprietary", "This software is {proprietary}."),
+    ("Proprietary", "{Unauthorized copying} of this file, via any medium, is strictly {prohibited}."),
+)
 #: License and wording of grants and notices, as the licenses' own texts give them or as they are commonly cited.
 #: Words in braces name the license or its version.  A notice without a version gives a license without one.
 TEMPLATES = (
@@ -114,6 +130,7 @@ TEMPLATES = (
     *_named_templates(),
     *_gnu_templates(),
     *_creative_commons_templates(),
+    *_RESERVED,
 )
 #: English words too common to point to a license.
 COMMON = frozenset("a above all an and any are as at by can do following for free from in is it may must not of or other that the this to under use with you".split())
@@ -245,7 +262,7 @@ class Scanner:
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Licenses in the whole texts of ``docs`` (``doc_id``, ``text``).
+    """Licenses and notices of reserved rights in the whole texts of ``docs`` (``doc_id``, ``text``).
 
     Returns a row for each: ``doc_id``, ``license``, ``coverage`` (share of the template's words found in order),
     ``first_word`` and ``end_word`` (positions among the text's words, the second exclusive).  Texts that are null or
