@@ -41,6 +41,19 @@ def test_urls_are_judged_by_the_longest_site(spark):
     assert url_filter.judge_urls(table.limit(0), url_filter.SITES).isEmpty()
 
 
+def test_hosts_of_unwanted_trades_are_blocked(spark, tmp_path):
+    unwanted = {
+        "betting": ["sports-betting.test", "www.poker.room7.test", "best.bet"],
+        "advertising and tracking": ["ads.shop.test", "ad.server3.test:80", "click-tracking.test"],
+        "adult": ["adult-films.test", "www.hentai.test", "live.sex"],
+    }
+    wanted = ["adult-education.test", "alphabet.test", "govern.ad", "news.test/betting/adult/ads", "sex-health.test", "roads.test"]
+    blocked = [host for hosts in unwanted.values() for host in hosts]
+    spark.createDataFrame([(i, f"https://{a}/x") for i, a in enumerate(blocked + wanted)], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls_job(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(wanted)
+
+
 @pytest.mark.parametrize("text", ["", "plain", "<|turn|>user\n", "<|end|>\n", "</s>[INST] ok [/INST]", "<\\|x <\\\\| \\<s> [\\INST]", "a\\b < | [INS]"])
 def test_turns_can_be_read_back(text):
     formatted, start, end = chat_format.format_turn("assistant", text)

@@ -45,11 +45,35 @@ def word_rule(words: str, verdict: str = "block") -> Rule:
     return Rule("(?i)(^|[^a-z0-9])" + "[^a-z0-9/]+".join(parts) + "($|[^a-z0-9])", tuple(parts), verdict)
 
 
+def host_rule(words: str, verdict: str = "block", unless: str = "") -> Rule:
+    """A rule for hosts with these words in a row, joined by any signs; ``unless`` is an expression for hosts to spare."""
+    parts = re.findall("[a-z0-9]+", words.lower())
+    spared = f"(?![^/]*(?:{unless}))" if unless else ""
+    return Rule(f"^{spared}([^/]*[^a-z0-9/])?" + "[^a-z0-9/]+".join(parts) + "($|[^a-z0-9])", tuple(parts), verdict)
+
+
 #: What decides where no site rule fits: words that spam sites put into their addresses.
 SPAM_WORDS = tuple(word_rule(w) for w in (
     "spam farm", "link farm", "cheap pills", "online pharmacy", "viagra", "cialis", "casino", "free slots", "payday loans",
     "replica watches", "xxx", "porn", "adult cams", "warez", "keygen", "torrent download",
 ))
+#: Words that tell a host's trade.  In a path they may as well be a subject, so only hosts are judged by them.
+BETTING_HOSTS = tuple(host_rule(w) for w in (
+    "bet", "bets", "betting", "freebet", "freebets", "sportsbet", "sportsbetting", "sportsbook", "bookmaker", "bookmakers", "bookie", "bookies", "gambling",
+    "casinos", "onlinecasino", "poker", "onlinepoker", "roulette", "blackjack", "baccarat", "slots", "jackpot", "lottery", "lotto", "wagering",
+    "apuestas", "casas de apuestas", "sportwetten", "wetten", "paris sportifs", "parissportifs", "scommesse",
+))
+TRACKING_HOSTS = (host_rule("ad", unless=r"\.ad(?:[:/]|$)"),) + tuple(host_rule(w) for w in (  # .ad is a country
+    "ads", "adserver", "adservers", "adserve", "adserving", "adservice", "adclick", "adclicks", "adnetwork", "adtech", "adtrack", "adtracker", "adtracking",
+    "adverts", "advertising", "banners", "popads", "popunder", "clicktrack", "clicktracker", "clicktracking", "click tracker", "click tracking",
+    "tracker", "trackers", "tracking pixel", "web beacon", "retargeting", "affiliates", "telemetry",
+))
+_TEACHING = "educat|learn|literacy|school|college|health|care|social|medic|therap|psych|support"
+ADULT_HOSTS = tuple(host_rule(w, unless=_TEACHING) for w in ("adult", "adults", "sex", "sexy", "erotic", "erotica", "nude", "nudes", "escort", "escorts")) + tuple(host_rule(w) for w in (
+    "adultvideo", "adultvideos", "adultchat", "porno", "pornos", "pornstar", "pornstars", "freeporn", "hentai", "nsfw", "milf", "camgirl", "camgirls",
+    "cam girls", "sexcam", "sexcams", "sexchat", "sexshop", "livesex", "xxxvideo", "xxxvideos", "striptease", "fetish",
+))
+HOST_WORDS = BETTING_HOSTS + TRACKING_HOSTS + ADULT_HOSTS
 SITES = (
     site_rule("org/", "allow"), site_rule("example.org/es/", "block"), site_rule("example.org/en/1", "block"),
     site_rule("com/fr/", "allow"), site_rule("com/de/", "block"),
@@ -99,5 +123,5 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def judge_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every URL of ``pages`` judged by the site rules and, where none fits, by spam words."""
-    return judge_urls(read_table(spark, tables_dir, "pages"), SITES + SPAM_WORDS)
+    """Every URL of ``pages`` judged by the site rules and, where none fits, by spam words and words for unwanted trades."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), SITES + SPAM_WORDS + HOST_WORDS)
