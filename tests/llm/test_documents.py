@@ -198,6 +198,18 @@ def test_texts_without_letters_have_no_language(docs):
     assert language.keep_known_languages(docs).filter("doc_id in (12, 13, 14, 16)").isEmpty()
 
 
+def test_texts_of_languages_that_look_alike_stay(spark):
+    # Made-up texts of one kind under four labels, which nothing can tell apart.
+    table = spark.createDataFrame([(i, prose(i, 120), f"variant-{i % 4}", None, None) for i in range(400)], SCHEMA)
+    assert language.keep_known_languages(table).count() == 400
+
+
+def test_distinct_languages_have_a_bound_above_chance():
+    pieces = [(prose(i, 20).translate({c: c + shift for c in range(97, 123)}).encode(), str(shift)) for i in range(40) for shift in (0, 975, 1330)]
+    bounds = language.least_scores(language.train(pieces), pieces)
+    assert set(bounds) == {"0", "975", "1330"} and all(0.38 < b < 0.41 for b in bounds.values())
+
+
 def test_network_gradients_equal_differences():
     net = language.new_network(["a", "b", "c"], hidden=3)
     for name in ("bytes_in", "state_in", "out", "bias"):

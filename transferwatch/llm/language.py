@@ -25,8 +25,9 @@ SEGMENT = 96
 #: Bounds of the training sample: the most frequent languages, documents of each, pieces of each document.
 MAX_LANGUAGES, DOCS_PER_LANGUAGE, PIECES = 200, 600, 4
 STEPS, BATCH, RATE = 250, 192, 0.02
-#: A predicted language below this probability is no decision.
-MIN_SCORE = 0.35
+#: A text is in no known language if its best probability is less than this share of the way from chance
+#: (1 / number of languages) to what nine in ten of that language's own texts get.
+MIN_SHARE = 0.1
 
 
 @dataclass
@@ -229,17 +230,34 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs`` whose language is known: those with letters and a score of ``min_score`` or more.
+def least_scores(net: Network, pieces: list[tuple[bytes, str]], min_share: float = MIN_SHARE, of_each: int = 200) -> dict[str, float]:
+    """For each language, the score under which a text predicted as that language is in no known one.
+
+    Languages that the network can't tell apart share the probability, so their own texts come close to chance,
+    and so does their bound.
+    """
+    chance, own = 1 / len(net.languages), {lang: [] for lang in net.languages}
+    for text, lang in pieces:
+        if text and len(own[lang]) < of_each:
+            own[lang].append(text)
+    typical = {lang: float(np.quantile(predict(net, texts)[:, i], 0.1)) for i, (lang, texts) in enumerate(own.items())}
+    return {lang: chance + min_share * max(0.0, score - chance) for lang, score in typical.items()}
+
+
+def keep_known_languages(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """The rows of ``docs`` whose language is known: those with letters and a score of `least_scores` or more.
 
     The network learns from ``lang`` of the documents that are not `held_out`.  Where no document has a
     ``lang``, nothing can be learned and every text with letters stays.
     """
-    net = train(training_pieces(docs.filter(~held_out())))
+    pieces = training_pieces(docs.filter(~held_out()))
+    net = train(pieces)
     spoken = docs.filter(F.col("text").rlike(r"\p{L}"))
     if net is None:
         return spoken
-    return semi_join(spoken, identify_languages(spoken, net).filter(F.col("score") < min_score).select("doc_id"), "doc_id", "left_anti")
+    least = F.create_map(*(F.lit(x) for pair in least_scores(net, pieces, min_share).items() for x in pair))
+    unknown = identify_languages(spoken, net).filter(F.col("score") < F.try_element_at(least, "lang_pred"))
+    return semi_join(spoken, unknown.select("doc_id"), "doc_id", "left_anti")
 
 
 def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
