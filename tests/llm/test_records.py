@@ -79,6 +79,14 @@ def test_layouts_become_the_same_turns(spark):
     assert got[93] == [("system", "s"), ("user", "q"), ("assistant", "a")]
 
 
+def test_fields_without_use_do_not_hide_the_layout():
+    # Made-up chats with ids and other fields beside the turns.
+    chat = [{"from": "human", "value": "q", "weight": 0}, {"from": "gpt", "value": "a"}]
+    for record in ({"id": "x1", "conversations": chat}, {"instruction": "q", "output": "a", "text": "q a", "meta": {"n": [1]}}):
+        assert chat_format.canonical_turns(record)[1] == [("user", "q"), ("assistant", "a")]
+    assert chat_format.canonical_turns({"id": 1, "conversations": [*chat, "x"]}) == (None, [])
+
+
 def test_conversation_rows_are_digested_in_order(spark):
     import hashlib
 

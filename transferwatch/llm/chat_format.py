@@ -1,7 +1,7 @@
 """Chat formatting: records of many layouts become turns, and turns become training text.
 
-A record's layout is recognised by its fingerprint, a hash of its nested field paths, which
-selects a declarative mapping to canonical turns.  Each turn is then written with control
+A record's layout is recognised by its fingerprint, a hash of those nested field paths that the layout
+can use, which selects a declarative mapping to canonical turns.  Each turn is then written with control
 strings around it, and control strings inside texts are escaped so that they can be read back.
 
 The output has one row per turn, so a conversation of any length needs no task of its own.
@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import combinations
 
 import pyarrow as pa
@@ -80,9 +81,24 @@ def fingerprint(paths: Iterable[str]) -> int:
 BY_FINGERPRINT = {fingerprint(paths): layout for layout in LAYOUTS for paths in layout.path_sets()}
 
 
+@lru_cache(maxsize=4096)
+def find_layout(paths: frozenset[str]) -> Layout | None:
+    """The layout that uses most of a record's field paths; fields that it has no use for, such as ids, don't matter."""
+    best, most = None, 0
+    for layout in LAYOUTS:
+        usable = {path for some in layout.path_sets() for path in some}
+        used = paths & usable
+        # A used field that holds a record or list, and a message that is no record, can't become turns.
+        inside = tuple(path + sign for path in usable for sign in ".[")
+        odd = {path.partition("[]")[0] + "[]" for path in usable if "[]" in path}
+        if len(used) > most and BY_FINGERPRINT.get(fingerprint(used)) is layout and not any(p in odd or p.startswith(inside) for p in paths):
+            best, most = layout, len(used)
+    return best
+
+
 def canonical_turns(record: object) -> tuple[str | None, list[tuple[str, str]]]:
     """The layout's name and the (role, text) turns of a record; None and no turns for an unknown layout."""
-    layout = BY_FINGERPRINT.get(fingerprint(field_paths(record)))
+    layout = find_layout(frozenset(field_paths(record)))
     if layout is None:
         return None, []
     text = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x, ensure_ascii=False)
