@@ -44,7 +44,7 @@ def test_a_saved_model_gives_the_report_of_its_training(spark, sf01, trained):
 
 def test_equal_rows_give_equal_models(spark, sf01, trained):
     _, first = trained
-    table = store.load_feature_table(spark, workspace_path(spark, "feature_tables", training._tables_key(sf01)))
+    table = store.load_feature_table(spark, training.feature_table_dir(spark, sf01))
     second = training.train_bundle(spark, table.repartition(7, "EventTime"), workspace_path(spark, "models", "test"), rounds=2)
     scores = [training.test_scores(spark, sf01, b).groupBy("row_idx").agg(F.max("fraud_score").alias("s")) for b in (first, second)]
     assert scores[0].join(scores[1].withColumnRenamed("s", "t"), "row_idx").filter("abs(s - t) > 1e-9").isEmpty()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from transferwatch.functions.columns import amount_ratio, calendar_columns, ntz_literal, z_score
 from transferwatch.operators.asof import GROUP_CUTOFFS, asof_profile, with_segment
 from transferwatch.operators.features import zero_fill
+from transferwatch.operators.joins import join_profile
 from transferwatch.schema import (
     FEATURE_COLUMNS,
     RECIPIENT_PROFILE_COLUMNS,
@@ -132,8 +133,10 @@ def batch_features(
         "UserID", "RecipientID", "_rank", F.col("n").alias("pairs_p2p_count")
     )
 
-    out = rows.join(sender, ["UserID", "_rank"], "left").join(payer, ["UserID", "_rank"], "left")
-    out = out.join(recipient, ["RecipientID", "_rank"], "left").join(pairs, ["UserID", "RecipientID", "_rank"], "left")
+    # A sender may have either profile or both; joined first, they cost the rows one shuffle.
+    out = join_profile(rows, sender.join(payer, ["UserID", "_rank"], "full"), ["UserID", "_rank"])
+    out = join_profile(out, recipient, ["RecipientID", "_rank"])
+    out = join_profile(out, pairs, ["UserID", "RecipientID", "_rank"])
     out = zero_fill(
         out, SENDER_PROFILE_COLUMNS + RECIPIENT_PROFILE_COLUMNS + TRANSACTION_PROFILE_COLUMNS + ["pairs_p2p_count"]
     )

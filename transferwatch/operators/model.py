@@ -1,42 +1,36 @@
-"""Categorical encoding, gradient-boosted trees and scoring.
-
-High-cardinality IDs cannot be tree categories (a category may not have more
-values than ``maxBins``), and a plain target mean hands a one-row category its
-own label.  The IDs and the currency are therefore encoded with ordered target
-statistics: a training row sees only rows of its category at strictly earlier
-times, ``(earlier frauds + a * prior) / (earlier rows + a)``, and rows scored
-later see the whole training set's statistics, unseen values getting the
-prior.  The running counts use range-partitioned windows, so a hot sender is
-split across tasks by time.
-
-The classifier is MLlib's ``GBTClassifier`` with log loss.  Its input is
-persisted before fitting and, with the session's checkpoint folder set, the
-boosting lineage is checkpointed every 10 rounds.
+"""Categorical encoding, the fraud classifier and scoring.
+
+A plain target mean hands a one-row category its own label.  The sender, the recipient and the
+currency are therefore encoded with ordered target statistics: a training row sees only rows of its
+category at strictly earlier times, ``(earlier frauds + a * prior) / (earlier rows + a)``, and rows
+scored later see the whole training set's statistics, unseen values getting the prior.  The running
+counts use range-partitioned windows, so a hot sender is split across tasks by time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transferwatch.functions.columns import epoch_micros
+from transferwatch.operators.boosting import BoostedTrees, fit_boosted_trees
 from transferwatch.operators.joins import join_profile
 from transferwatch.operators.running import running_totals
+from transferwatch.operators.validation import ValidationError, missing_cell
 from transferwatch.schema import CATEGORICAL_FEATURES, FEATURE_COLUMNS
 
 # Default boosting settings: 500 rounds, learning rate 0.05, depth 6, seed 42.
 DEFAULT_ROUNDS = 500
-ROWS_PER_PARTITION = 50_000
 LEARNING_RATE = 0.05
 MAX_DEPTH = 6
 SEED = 42
 # Weight of the prior in the ordered target statistics.
 PRIOR_WEIGHT = 1.0
+# What tells one transfer from another, whatever was computed about it.
+IDENTITY_COLUMNS = ["row_idx", "EventTime", "UserID", "RecipientID", "Amount", "Currency"]
 
 NUMERIC_FEATURES = [c for c in FEATURE_COLUMNS if c not in CATEGORICAL_FEATURES]
 
@@ -45,7 +39,22 @@ def encoded_name(column: str) -> str:
     return f"{column}_te"
 
 
-MODEL_INPUTS = [*NUMERIC_FEATURES, *[encoded_name(c) for c in CATEGORICAL_FEATURES]]
+def model_inputs(extra_features: list[str]) -> list[str]:
+    """What the trees read: numeric features, encoded categories and the extra columns that the user named."""
+    return [*NUMERIC_FEATURES, *map(encoded_name, CATEGORICAL_FEATURES), *extra_features]
+
+
+def require_numbers(rows: DataFrame, columns: list[str]) -> None:
+    """Fail unless each named column exists, is numeric and has no missing cell."""
+    for c in columns:
+        if c not in rows.columns:
+            raise ValidationError(f"feature column {c} is absent")
+        if not isinstance(rows.schema[c].dataType, T.NumericType):
+            raise ValidationError(f"feature column {c} is not numeric")
+    if columns:
+        found = rows.agg(*(F.count_if(missing_cell(rows, c)).alias(c) for c in columns)).first().asDict()
+        if any(found.values()):
+            raise ValidationError(f"feature columns have missing cells: {found}")
 
 
 @dataclass
@@ -98,38 +107,14 @@ def encode_scoring(rows: DataFrame, enc: CategoryEncoding) -> DataFrame:
     return out
 
 
-def assemble(df: DataFrame) -> DataFrame:
-    """Model input vector from the encoded feature columns, by name in a fixed order."""
-    cast = df.withColumns({c: F.col(c).cast("double") for c in MODEL_INPUTS})
-    return VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features", handleInvalid="keep").transform(cast)
-
-
-def fit_classifier(train_vectors: DataFrame, label: str, rounds: int = DEFAULT_ROUNDS) -> GBTClassificationModel:
+def fit_classifier(
+    encoded_train: DataFrame, label: str, rounds: int = DEFAULT_ROUNDS, extra_features: list[str] | None = None
+) -> BoostedTrees:
     """Gradient-boosted trees with log loss, no class weights and no early stopping."""
-    # The same order of rows in every run: the trees' split points come from a sample taken in order.
-    partitions = max(8, train_vectors.count() // ROWS_PER_PARTITION)
-    ordered = train_vectors.repartition(partitions, "row_idx").sortWithinPartitions("row_idx")
-    data = ordered.select("features", F.col(label).cast("double").alias("label")).persist()
-    try:
-        gbt = GBTClassifier(
-            featuresCol="features",
-            labelCol="label",
-            maxIter=rounds,
-            stepSize=LEARNING_RATE,
-            maxDepth=MAX_DEPTH,
-            lossType="logistic",
-            seed=SEED,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-        )
-        return gbt.fit(data)
-    finally:
-        data.unpersist()
+    inputs = model_inputs(extra_features or [])
+    return fit_boosted_trees(encoded_train, inputs, label, IDENTITY_COLUMNS, rounds, LEARNING_RATE, MAX_DEPTH, SEED)
 
 
-def score(model: GBTClassificationModel, vectors: DataFrame, out: str = "fraud_score") -> DataFrame:
+def score(model: BoostedTrees, encoded_rows: DataFrame, out: str = "fraud_score") -> DataFrame:
     """Class-1 probability of each row, as a double column."""
-    scored = model.transform(vectors)
-    return scored.withColumn(out, vector_to_array(F.col("probability")).getItem(1)).drop(
-        "features", "rawPrediction", "probability", "prediction"
-    )
+    return encoded_rows.withColumn(out, model.probability())

@@ -17,7 +17,6 @@ from transferwatch.functions.columns import calendar_columns
 from transferwatch.operators import features as feat
 from transferwatch.operators import profiles, splits
 from transferwatch.operators.order_stats import time_order_statistics, time_range
-from transferwatch.schema import P2P_BATCH_COLUMNS, P2P_LOG_COLUMNS, TRANS_LOG_COLUMNS
 from transferwatch.sources.tables import (
     load_p2p_log,
     load_trans_log,
@@ -27,9 +26,6 @@ from transferwatch.sources.tables import (
     table_path,
 )
 
-P2P_COLS = list(P2P_LOG_COLUMNS)
-TRANS_COLS = list(TRANS_LOG_COLUMNS)
-
 
 # ---------------------------------------------------------------- scans
 
@@ -45,8 +41,8 @@ def scan_trans_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_p2p_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered batches as delivered, raw text and nulls kept; fails on an empty table."""
-    return scan_p2p_batch(spark, table_path(tables_dir, "p2p_batch")).select(*P2P_BATCH_COLUMNS)
+    """Delivered batches as delivered, raw text and nulls and extra columns kept; fails on an empty table."""
+    return scan_p2p_batch(spark, table_path(tables_dir, "p2p_batch"))
 
 
 # ---------------------------------------------------------------- splits
@@ -83,19 +79,19 @@ def approx_split_boundaries_job(
 
 def split_p2p_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every transfer with its split: train, validation or test."""
-    p2p = load_p2p_log(spark, tables_dir).select(*P2P_COLS)
+    p2p = load_p2p_log(spark, tables_dir)
     return splits.label_splits(p2p, splits.split_boundaries(p2p))
 
 
 def split_trans_aligned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every payment with its split, cut at the transfer log's boundaries."""
     b = splits.split_boundaries(load_p2p_log(spark, tables_dir))
-    return splits.label_splits(load_trans_log(spark, tables_dir).select(*TRANS_COLS), b)
+    return splits.label_splits(load_trans_log(spark, tables_dir), b)
 
 
 def warmup_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training transfers as warm-up history or model-train rows."""
-    p2p = load_p2p_log(spark, tables_dir).select(*P2P_COLS)
+    p2p = load_p2p_log(spark, tables_dir)
     return splits.warmup_roles(p2p, splits.split_boundaries(p2p))
 
 

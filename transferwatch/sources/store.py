@@ -17,11 +17,11 @@ import json
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferwatch.operators.model import CategoryEncoding
+from transferwatch.operators.boosting import BoostedTrees
+from transferwatch.operators.model import CategoryEncoding, model_inputs
 from transferwatch.schema import TARGET_COLUMN
 from transferwatch.sources.workspace import new_run_id
 
@@ -100,7 +100,7 @@ def read_feature_data(spark: SparkSession, path: str, columns: list[str] | None
 def save_bundle(
     spark: SparkSession,
     bundle_root: str,
-    model: GBTClassificationModel,
+    model: BoostedTrees,
     encoding: CategoryEncoding,
     threshold: float,
     info: dict | None = None,
@@ -109,7 +109,7 @@ def save_bundle(
     if threshold is None:
         raise MissingArtifactError("a bundle needs a threshold")
     path = f"{bundle_root}/{new_run_id()}"
-    model.save(f"{path}/model")
+    model.table(spark).write.mode("errorifexists").parquet(f"{path}/model")
     for column, table in encoding.tables.items():
         table.write.mode("errorifexists").parquet(f"{path}/encoding/{column}")
     manifest = {
@@ -117,6 +117,7 @@ def save_bundle(
         "prior": encoding.prior,
         "prior_weight": encoding.weight,
         "encoded_columns": list(encoding.tables),
+        "inputs": model.inputs,
         "saved_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
         **(info or {}),
     }
@@ -129,11 +130,16 @@ class Bundle:
     """A loaded model bundle."""
 
     path: str
-    model: GBTClassificationModel
+    model: BoostedTrees
     encoding: CategoryEncoding
     threshold: float
     manifest: dict
 
+    @property
+    def extra_features(self) -> list[str]:
+        """Columns that the model reads beside the standard features."""
+        return [c for c in self.model.inputs if c not in model_inputs([])]
+
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """Load a bundle; a missing model, manifest or threshold is an error."""
@@ -144,7 +150,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     if manifest.get("threshold") is None:
         raise MissingArtifactError(f"bundle at {path} has no threshold")
     try:
-        model = GBTClassificationModel.load(f"{path}/model")
+        model = BoostedTrees.of_table(spark.read.parquet(f"{path}/model"), manifest["inputs"])
     except Exception as exc:
         raise MissingArtifactError(f"bundle at {path} has no readable model: {exc}") from exc
     tables = {c: spark.read.parquet(f"{path}/encoding/{c}") for c in manifest["encoded_columns"]}
