@@ -65,9 +65,36 @@ def test_a_repaired_batch_is_scored_once(spark, sf01, trained):
     rows = run(good)
     expected = [tuple(r) for r in inference.score_delivery(good, p2p, trans, bundle).collect()]
     assert_same_rows(rows, rows.columns, expected, rel=1e-6, abs_tol=1e-6)
-    run(good)
-    scored = [r["batch_id"] for r in store.read_records(spark, f"{state}/ledger") if r["status"] == "scored"]
-    assert sorted(scored) == sorted(ids)
+    runs = store.read_records(spark, f"{state}/published")
+    run(good)  # nothing is pending, so nothing is published again
+    assert store.read_records(spark, f"{state}/published") == runs and len(runs) == 2
+    ledger = inference._read_ledger(spark, state, runs).filter("status = 'scored'")
+    assert sorted(r.batch_id for r in ledger.collect()) == sorted(ids)
+
+
+def test_a_stopped_run_is_continued_in_one_pass(spark, sf01, trained, monkeypatch):
+    _, bundle = trained
+    p2p, trans, batch = load_p2p_log(spark, sf01), load_trans_log(spark, sf01), load_p2p_batch(spark, sf01)
+    state, passes = workspace_path(spark, "test_resume", new_run_id()), []
+    featurize = inference.batch_features
+    monkeypatch.setattr(inference, "batch_features", lambda *a: passes.append(1) or featurize(*a))
+    run = lambda rows: inference.resume_batch_inference(spark, rows, p2p, trans, bundle, state)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    some = batch.filter("batch_id % 2 = 0")
+    run(some)
+    with monkeypatch.context() as m:
+        m.setattr(inference, "write_records", stop)  # everything is written, nothing published
+        with pytest.raises(KeyboardInterrupt):
+            run(batch)
+    assert len(store.read_records(spark, f"{state}/published")) == 1
+    passes.clear()
+    found = run(batch)
+    assert len(passes) == 1  # however many batches were pending
+    expected = inference.score_delivery(batch, p2p, trans, bundle)
+    assert_same_rows(found, found.columns, [tuple(r) for r in expected.collect()], rel=1e-6, abs_tol=1e-6)
 
 
 def test_every_delivery_is_summarised(spark, sf01, trained):

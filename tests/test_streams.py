@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from transferwatch.functions.columns import hour_start
 from transferwatch.plans.inference import featurize_batches
+from transferwatch.sources.history_totals import HistoryTotals
 from transferwatch.sources.tables import load_p2p_batch, load_p2p_log, load_trans_log
 from transferwatch.sources.workspace import new_run_id, workspace_path
 from transferwatch.streaming.jobs import announce_deliveries, stream_batch_features, stream_hourly_transfers
@@ -24,12 +25,14 @@ def test_deliveries_of_many_files_equal_the_batch_job(spark, sf001):
     folders = batch.select(F.concat(F.lit(f"{run}/deliveries/delivery="), "batch_id").alias("path")).distinct()
     announce_deliveries(folders, f"{run}/inbox")
     half = -(-folders.count() // 2)
-    got = stream_batch_features(spark, f"{run}/inbox", p2p, trans, f"{run}/state", deliveries_per_trigger=half)
+    history = HistoryTotals(spark, f"{run}/history")
+    history.add(p2p, trans)
+    got = stream_batch_features(spark, f"{run}/inbox", history, f"{run}/state", deliveries_per_trigger=half)
     expected = featurize_batches(batch, p2p, trans)
     rows = [tuple(r) for r in expected.collect()]
     assert rows
     assert_same_rows(got, expected.columns, rows, rel=1e-6, abs_tol=1e-6)
-    again = stream_batch_features(spark, f"{run}/inbox", p2p, trans, f"{run}/state")
+    again = stream_batch_features(spark, f"{run}/inbox", history, f"{run}/state")
     assert again.count() == len(rows)
 
 

@@ -46,17 +46,23 @@ def with_segment(df: DataFrame, cutoffs: list[_dt.datetime], time_col: str = "Ev
     return seg.withColumn(out, F.col(out).cast("int")).drop("_us")
 
 
-def _moment_states(history: DataFrame, keys: list[str], value: str, sums: dict[str, Column]) -> DataFrame:
-    """Per (key, segment): n, sum, central second moment, min, max, mean, extra sums."""
+def moment_states(history: DataFrame, keys: list[str], value: str | None, sums: dict[str, Column] | None = None) -> DataFrame:
+    """Per key: n, extra sums and, with ``value``, its sum, central second moment, min, max and mean.
+
+    These states merge: those of several sets of rows give the profile of all of them.
+    """
+    extra = [expr.alias(f"x_{name}") for name, expr in (sums or {}).items()]
+    if value is None:
+        return history.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *extra)
     v = F.col(value)
-    return history.groupBy(*keys, "_seg").agg(
+    return history.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(v).alias("s"),
         (F.coalesce(F.var_pop(v), F.lit(0.0)) * F.count(F.lit(1))).alias("m2"),
         F.min(v).alias("mn"),
         F.max(v).alias("mx"),
         F.avg(v).alias("mean"),
-        *[expr.alias(f"x_{name}") for name, expr in sums.items()],
+        *extra,
     )
 
 
@@ -77,22 +83,25 @@ def asof_profile(
     """Profile of each requested (key, ``_rank``) over history segments ``< _rank``.
 
     ``history`` carries ``_seg``; ``requests`` carries the key columns and
-    ``_rank``.  Returns keys, ``_rank``, ``n`` and - when ``value`` is given -
-    ``sum``, ``mean``, ``std`` (sample, 0 for one row), plus ``d_<name>`` distinct
-    counts and ``x_<name>`` sums.  Keys without earlier history get nulls.
+    ``_rank``.  Returns what ``profile_at`` does, with ``d_<name>`` distinct counts.
     """
-    distinct = distinct or {}
-    sums = sums or {}
-    if value is not None:
-        states = _moment_states(history, keys, value, sums)
-    else:
-        states = history.groupBy(*keys, "_seg").agg(
-            F.count(F.lit(1)).alias("n"), *[expr.alias(f"x_{name}") for name, expr in sums.items()]
-        )
-    state_cols = [c for c in states.columns if c not in (*keys, "_seg")]
-    parts = [states.withColumn("_ord", F.col("_seg") * 2)]
-    for name, col in distinct.items():
-        parts.append(_first_seen_states(history, keys, col, name).withColumn("_ord", F.col("_seg") * 2))
+    parts = [moment_states(history, [*keys, "_seg"], value, sums)]
+    parts += [_first_seen_states(history, keys, column, name) for name, column in (distinct or {}).items()]
+    return profile_at(parts, requests, keys, value is not None, list(distinct or {}), list(sums or {}))
+
+
+def profile_at(
+    states: list[DataFrame], requests: DataFrame, keys: list[str], moments: bool, distinct: list[str], sums: list[str]
+) -> DataFrame:
+    """Merge the states of segments ``< _rank`` for each requested (key, ``_rank``).
+
+    ``states`` are tables with the keys, ``_seg`` and any of the columns of
+    ``moment_states`` and of ``d_<name>``, additive distinct counts.  A key may have any number
+    of rows in a segment.  Returns keys, ``_rank``, ``n`` and - with ``moments`` -
+    ``sum``, ``mean``, ``std`` (sample, 0 for one row), plus ``d_<name>`` and
+    ``x_<name>``.  Keys without earlier history are left out.
+    """
+    parts = [part.withColumn("_ord", F.col("_seg") * 2) for part in states]
     reqs = requests.select(*keys, "_rank").distinct().withColumn("_ord", (F.col("_rank") - 1) * 2 + 1)
     parts.append(reqs)
     stacked = parts[0]
@@ -103,7 +112,7 @@ def asof_profile(
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     agg_cols: dict[str, Column] = {"n": F.coalesce(F.sum("n").over(upto), F.lit(0)).cast("long")}
-    if value is not None:
+    if moments:
         stacked = stacked.withColumn("_pivot", F.first("mean", ignorenulls=True).over(whole))
         stacked = stacked.withColumn("_q", F.col("n") * (F.col("mean") - F.col("_pivot")) * (F.col("mean") - F.col("_pivot")))
         agg_cols.update(
@@ -119,16 +128,16 @@ def asof_profile(
         agg_cols[f"d_{name}"] = F.coalesce(F.sum(f"d_{name}").over(upto), F.lit(0)).cast("long")
     for name in sums:
         agg_cols[f"x_{name}"] = F.sum(f"x_{name}").over(upto)
-    rolled = stacked.select(*keys, "_rank", "_pivot" if value is not None else F.lit(None).alias("_pivot"), *[c.alias(n) for n, c in agg_cols.items()])
+    rolled = stacked.select(*keys, "_rank", "_pivot" if moments else F.lit(None).alias("_pivot"), *[c.alias(n) for n, c in agg_cols.items()])
     rolled = rolled.filter(F.col("_rank").isNotNull() & (F.col("n") > 0))
-    if value is not None:
+    if moments:
         n = F.col("n").cast("double")
         mean = F.col("sum") / n
         m2 = F.col("_m2") + F.col("_q") - n * (mean - F.col("_pivot")) * (mean - F.col("_pivot"))
         std = F.when((F.col("n") > 1) & (F.col("_mn") < F.col("_mx")), F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - 1))).otherwise(0.0)
         rolled = rolled.withColumns({"mean": mean, "std": std})
     out_cols = [*keys, "_rank", "n"]
-    if value is not None:
+    if moments:
         out_cols += ["mean", "sum", "std"]
     out_cols += [f"d_{name}" for name in distinct] + [f"x_{name}" for name in sums]
     return rolled.select(*out_cols)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transferwatch.functions.columns import amount_ratio, calendar_columns, ntz_literal, z_score
@@ -27,6 +27,11 @@ from transferwatch.schema import (
 )
 
 
+def successes() -> Column:
+    """Successful payments among rows of the payment log."""
+    return F.sum(F.col("TransactionSuccessful").cast("long"))
+
+
 def cutoff_groups(batches: DataFrame, size: int = GROUP_CUTOFFS) -> Iterator[tuple[DataFrame, list[_dt.datetime]]]:
     """Batches (with ``cutoff``) in groups of at most ``size`` distinct cutoffs, each with these sorted.
 
@@ -93,45 +98,29 @@ def batch_features(
     hp = with_segment(p2p.filter(F.col("EventTime") < ntz_literal(last)), cutoffs)
     ht = with_segment(trans.filter(F.col("EventTime") < ntz_literal(last)), cutoffs)
 
-    sender = asof_profile(hp, rows.select("UserID", "_rank"), ["UserID"], "Amount", {"r": "RecipientID"}).select(
-        "UserID",
-        "_rank",
-        F.col("n").alias("sender_p2p_count"),
-        F.col("mean").alias("sender_p2p_mean"),
-        F.col("sum").alias("sender_p2p_sum"),
-        F.col("std").alias("sender_p2p_std"),
-        F.col("d_r").alias("sender_unique_recipients"),
-    )
-    recipient = asof_profile(hp, rows.select("RecipientID", "_rank"), ["RecipientID"], "Amount", {"s": "UserID"}).select(
-        "RecipientID",
-        "_rank",
-        F.col("n").alias("recipient_p2p_count"),
-        F.col("mean").alias("recipient_p2p_mean"),
-        F.col("sum").alias("recipient_p2p_sum"),
-        F.col("std").alias("recipient_p2p_std"),
-        F.col("d_s").alias("recipient_unique_senders"),
-    )
+    sender = asof_profile(hp, rows.select("UserID", "_rank"), ["UserID"], "Amount", {"r": "RecipientID"})
+    recipient = asof_profile(hp, rows.select("RecipientID", "_rank"), ["RecipientID"], "Amount", {"s": "UserID"})
     payer = asof_profile(
-        ht,
-        rows.select("UserID", "_rank"),
-        ["UserID"],
-        "Amount",
-        {"m": "MerchantID", "c": "Country"},
-        {"ok": F.sum(F.col("TransactionSuccessful").cast("long"))},
-    ).select(
-        "UserID",
-        "_rank",
-        F.col("n").alias("sender_trans_count"),
-        F.col("mean").alias("sender_trans_mean"),
-        F.col("sum").alias("sender_trans_sum"),
-        F.col("std").alias("sender_trans_std"),
-        F.col("d_m").alias("sender_unique_merchant"),
-        (F.col("x_ok") / F.col("n")).alias("trans_success_rate"),
-        F.col("d_c").alias("trans_unique_countries"),
-    )
-    pairs = asof_profile(hp, rows.select("UserID", "RecipientID", "_rank"), ["UserID", "RecipientID"], None).select(
-        "UserID", "RecipientID", "_rank", F.col("n").alias("pairs_p2p_count")
+        ht, rows.select("UserID", "_rank"), ["UserID"], "Amount", {"m": "MerchantID", "c": "Country"}, {"ok": successes()}
     )
+    pairs = asof_profile(hp, rows.select("UserID", "RecipientID", "_rank"), ["UserID", "RecipientID"], None)
+    return attach_profiles(rows, sender, recipient, payer, pairs, keep)
+
+
+def attach_profiles(
+    rows: DataFrame, sender: DataFrame, recipient: DataFrame, payer: DataFrame, pairs: DataFrame, keep: list[str]
+) -> DataFrame:
+    """The 30 features of rows that carry ``_rank``, from profiles as of each rank (see ``asof.profile_at``)."""
+
+    def named(profile: DataFrame, keys: list[str], names: dict[str, Column | str]) -> DataFrame:
+        return profile.select(*keys, "_rank", *((F.col(c) if isinstance(c, str) else c).alias(name) for name, c in names.items()))
+
+    moments = ["n", "mean", "sum", "std"]
+    sender = named(sender, ["UserID"], dict(zip(SENDER_PROFILE_COLUMNS, [*moments, "d_r"])))
+    recipient = named(recipient, ["RecipientID"], dict(zip(RECIPIENT_PROFILE_COLUMNS, [*moments, "d_s"])))
+    success = F.col("x_ok") / F.col("n")
+    payer = named(payer, ["UserID"], dict(zip(TRANSACTION_PROFILE_COLUMNS, [*moments, "d_m", success, "d_c"])))
+    pairs = named(pairs, ["UserID", "RecipientID"], {"pairs_p2p_count": "n"})
 
     # A sender may have either profile or both; joined first, they cost the rows one shuffle.
     out = join_profile(rows, sender.join(payer, ["UserID", "_rank"], "full"), ["UserID", "_rank"])

@@ -15,13 +15,21 @@ model versions, not events.
 
 from __future__ import annotations
 
+import datetime as _dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transferwatch.functions.columns import hour_start
+from transferwatch.functions.columns import hour_start, ntz_literal
+from transferwatch.operators.batch_features import cutoff_groups
+from transferwatch.operators.joins import join_profile
 from transferwatch.operators.metrics import LABEL, SCORE
+from transferwatch.operators.validation import batch_report, parse_batch_times
 from transferwatch.schema import P2P_BATCH_COLUMNS, P2P_LOG_COLUMNS, SCORED_TRANSFERS_COLUMNS
+from transferwatch.sources.history_totals import HistoryTotals
+from transferwatch.sources.workspace import stored
 from transferwatch.streaming.sink import EpochSink
 
 
@@ -84,7 +92,7 @@ def merge_pair_moments(pairs: DataFrame) -> DataFrame:
     per_user = pairs.groupBy("UserID").agg(
         F.sum("n").alias("u_n"), F.sum("s").alias("u_s"), F.min("mn").alias("u_mn"), F.max("mx").alias("u_mx")
     )
-    joined = pairs.join(per_user, "UserID")
+    joined = join_profile(pairs, per_user, ["UserID"], "inner")
     mean_u = F.col("u_s") / F.col("u_n")
     mean_p = F.col("s") / F.col("n")
     merged = joined.groupBy("UserID", "u_n", "u_s", "u_mn", "u_mx").agg(
@@ -157,29 +165,22 @@ def announce_deliveries(deliveries: DataFrame, inbox_dir: str) -> None:
 
 
 def stream_batch_features(
-    spark: SparkSession,
-    inbox_dir: str,
-    p2p: DataFrame,
-    trans: DataFrame,
-    state_dir: str,
-    deliveries_per_trigger: int = 64,
+    spark: SparkSession, inbox_dir: str, history: HistoryTotals, state_dir: str, deliveries_per_trigger: int = 64
 ) -> DataFrame:
     """Featurize delivery batches as they land; each batch against history before its own earliest row.
 
     The stream reads announcements, not the deliveries' own files, so a delivery may have any number
-    of files and is never divided over micro-batches; one folder holds whole batches.  History is read once for
-    all deliveries of a micro-batch.  Each batch's cutoff comes from its own rows, never from the
-    stream's progress.  Returns all published rows.
+    of files and is never divided over micro-batches; one folder holds whole batches.  A micro-batch reads the
+    stored totals of earlier months and the rows of its cutoffs' months, never the whole logs.  Each batch's
+    cutoff comes from its own rows, never from the stream's progress.  Returns all published rows.
     """
-    from transferwatch.plans.inference import featurize_batches
-
     schema = _schema(P2P_BATCH_COLUMNS)
     sink = EpochSink(spark, f"{state_dir}/features")
 
     def featurize(announced: DataFrame, epoch_id: int) -> None:
         folders = [r[0] for r in announced.distinct().collect()]  # at most ``deliveries_per_trigger``
         if folders:
-            sink(featurize_batches(spark.read.schema(schema).parquet(*folders), p2p, trans), epoch_id)
+            sink(delivery_features(spark.read.schema(schema).parquet(*folders), history), epoch_id)
 
     q = (
         spark.readStream.option("maxFilesPerTrigger", deliveries_per_trigger).text(inbox_dir).writeStream.foreachBatch(featurize)
@@ -190,5 +191,20 @@ def stream_batch_features(
     q.awaitTermination()
     rows = sink.published()
     if rows is None:
-        return featurize_batches(spark.createDataFrame([], schema), p2p, trans)
+        return delivery_features(spark.createDataFrame([], schema), history)
     return rows.drop("_epoch")
+
+
+def delivery_features(batch: DataFrame, history: HistoryTotals) -> DataFrame:
+    """Features of the rows of every accepted batch that has history in both logs."""
+    start = history.start() or _dt.datetime.max
+    accepted = batch_report(batch).filter("status = 'accepted'").filter(F.col("min_time") > ntz_literal(start))
+    accepted = stored(accepted.select("batch_id", F.col("min_time").alias("cutoff")), "streaming", "accepted")
+    rows = parse_batch_times(batch)
+    keep = ["batch_id", "row_idx", "EventTime"]
+    # With nothing to score the join is empty; any cutoff then yields the empty feature table.
+    parts = [
+        history.features(rows.join(part, "batch_id"), cutoffs or [_dt.datetime(1970, 1, 1)], keep)
+        for part, cutoffs in cutoff_groups(accepted)
+    ]
+    return reduce(DataFrame.unionByName, parts)
