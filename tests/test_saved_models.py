@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transferwatch.operators import splits
 from transferwatch.operators.features import build_features
-from transferwatch.plans import inference, replay, training
+from transferwatch.plans import explain, inference, replay, retraining, training
 from transferwatch.sources import store
 from transferwatch.sources.tables import load_p2p_batch, load_p2p_log, load_trans_log
 from transferwatch.sources.workspace import new_run_id, workspace_path
@@ -129,3 +129,58 @@ def test_a_day_without_history_is_an_error(spark, sf01, trained):
     p2p, trans = load_p2p_log(spark, sf01), load_trans_log(spark, sf01)
     with pytest.raises(replay.NoHistoryError):
         replay.replay_days(p2p, p2p, trans, trained[1])
+
+
+def test_csv_files_with_headers_of_their_own_are_scored(spark, sf01, trained, tmp_path):
+    _, bundle = trained
+    p2p, trans = load_p2p_log(spark, sf01), load_trans_log(spark, sf01)
+    # Made-up deliveries: other column orders, further columns, and every reason to refuse one.
+    files = {
+        1: ",EventTime,UserID,RecipientID,Amount,Currency\n0,2024-01-02 10:00:00,1,2,5.5,USD\n1,2024-01-03 10:00:00,3,4,6,\"a,\nb\"\n",
+        2: "Currency,note,Amount,RecipientID,UserID,EventTime,hour\nUSD,\"x, y\",5.5,2,1,2024-01-02T10:00:00,late\n",
+        3: "EventTime,UserID,RecipientID,Amount\n2024-01-02 10:00:00,1,2,5.5\n",
+        4: "EventTime,UserID,RecipientID,Amount,Currency\n2024-01-02 10:00:00,1,2,5.5,USD\n2024-01-02 10:00:00,1,2,5.5,NA\n",
+        5: "EventTime,UserID,RecipientID,Amount,Currency\n02.01.2024,1,2,5.5,USD\n",
+        6: "EventTime,UserID,RecipientID,Amount,Currency\n2020-01-02 10:00:00,1,2,5.5,USD\n",
+        7: "EventTime,UserID,RecipientID,Amount,Currency\n2024-01-02 10:00:00,one,2,5.5,USD\n",
+    }
+    for i, text in files.items():
+        (tmp_path / f"{i}.csv").write_text(text)
+    out = []
+    number = F.regexp_extract("file", r"(\d+)\.csv", 1)
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(inference, "workspace_path", lambda *a: out.append(workspace_path(*a)) or out[-1])
+        rows = inference.score_csv_deliveries(spark, str(tmp_path), p2p, trans, bundle, number).collect()
+    assert sorted((r.delivery, r.UserID, r.Amount, r.Currency) for r in rows) == [(1, 1, 5.5, "USD"), (1, 3, 6.0, "a,\nb"), (2, 1, 5.5, "USD")]
+    same = {(r.delivery, r.fraud_score) for r in rows if r.UserID == 1}
+    assert len({score for _, score in same}) == 1
+    refused = {r.batch_id: r.reason for r in spark.read.json(f"{out[-1]}/refused").collect()}
+    assert refused == {3: "absent_columns", 4: "missing_values", 5: "bad_times", 6: "no_history", 7: "missing_values"}
+    written = spark.read.option("header", True).option("multiLine", True).csv(f"{out[-1]}/scored")
+    assert {(r.delivery, r.note, r.hour) for r in written.collect()} == {(1, None, None), (2, "x, y", "late")}
+
+
+def test_a_candidate_is_compared_on_the_same_transfers(spark, sf01, trained):
+    _, saved = trained
+    p2p, trans = load_p2p_log(spark, sf01), load_trans_log(spark, sf01)
+    more = p2p.filter(F.col("row_idx") % 5 == 0).withColumns({"row_idx": F.lit(None).cast("long"), "Amount": F.col("Amount") + 1})
+    grown = p2p.unionByName(more)
+    got = {r.model: r for r in retraining.retrain_and_compare(spark, p2p, grown, trans, saved, rounds=2).collect()}
+    start = max(splits.split_boundaries(log).test_start for log in (p2p, grown))
+    test = splits.between(grown, start, None)
+    expected = test.count(), test.filter("IsFraud = 1").count()
+    assert set(got) == {"saved", "candidate"} and got["saved"].threshold == saved.threshold
+    assert all((r.rows, r.fraud_rows) == expected == (r.TN + r.FP + r.FN + r.TP, r.TP + r.FN) for r in got.values())
+
+
+def test_values_are_dealt_out_anew(spark, sf01, trained):
+    _, bundle = trained
+    rows = training.split_rows(training.stored_feature_sets(spark, sf01), "test").withColumn("is_weekend", F.lit(1))
+    places = sorted(r.place for r in explain.numbered(rows.repartition(5), 42).select("place").collect())
+    assert places == list(range(rows.count()))
+    got = {r.feature: r for r in explain.feature_importance(rows, bundle).collect()}
+    assert len(got) == 30 and len({r.roc_auc for r in got.values()}) == 1
+    assert got["is_weekend"].drop == 0 and max(r.drop for r in got.values()) > 0
+    assert {tuple(r) for r in explain.feature_importance(rows.repartition(3), bundle).collect()} == {tuple(r) for r in got.values()}
+    one_class = explain.feature_importance(rows.filter("IsFraud = 0"), bundle).collect()
+    assert len(one_class) == 30 and all(r.drop is None for r in one_class)

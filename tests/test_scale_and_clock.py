@@ -7,13 +7,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from transferwatch.functions.columns import epoch_micros, hour_start, month_start
+from transferwatch.functions.columns import epoch_micros, hour_start, month_start, ntz_literal
 from transferwatch.operators import metrics as M
 from transferwatch.operators import splits
-from transferwatch.operators.batch_features import cutoff_groups
+from transferwatch.operators.batch_features import batch_features, cutoff_groups
 from transferwatch.operators.joins import join_profile
 from transferwatch.plans import inference
 from transferwatch.sources.tables import load_p2p_batch, load_p2p_log, load_trans_log, scan_p2p_log
+from transferwatch.streaming.jobs import merge_pair_moments
 from tests.helpers import assert_same_rows
 
 
@@ -44,7 +45,9 @@ def test_history_before_a_cutoff_holds_skipped_times(new_york):
     assert inference.featurize_batches(batch, p2p, trans).first().sender_p2p_count == 2
 
 
-def test_a_hot_sender_is_split_over_tasks(spark):
+@pytest.fixture
+def small_partitions(spark):
+    """Sizes at which Spark splits the joins of small test tables as it would split large ones."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -52,17 +55,42 @@ def test_a_hot_sender_is_split_over_tasks(spark):
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
-    try:
-        rows = spark.range(400_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("UserID"), F.rand(1).alias("x")).repartition(20)
-        profile = rows.groupBy("UserID").agg(F.count("*").alias("n"))
-        joined = join_profile(rows, profile, ["UserID"])
-        assert joined.filter("UserID = 0 and n = 200000").count() == 200_000
-        joined = joined.groupBy().agg(F.sum("n"), F.sum("x"))
-        joined.collect()
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _split_joins(df, *values):
+    """How many joins Spark split while it summed ``values`` over all rows."""
+    total = df.groupBy().agg(*(F.sum(F.col(v).cast("double")) for v in values))
+    total.collect()
+    return total._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("skew=true")
+
+
+def test_a_hot_sender_is_split_over_tasks(spark, small_partitions):
+    rows = spark.range(400_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("UserID"), F.rand(1).alias("x")).repartition(20)
+    profile = rows.groupBy("UserID").agg(F.count("*").alias("n"))
+    joined = join_profile(rows, profile, ["UserID"])
+    assert joined.filter("UserID = 0 and n = 200000").count() == 200_000
+    assert _split_joins(joined, "n", "x") == 1
+
+
+def test_a_hot_sender_of_a_delivery_is_split_over_tasks(spark, small_partitions):
+    """Made-up transfers: half of the history and of the delivery come from one sender."""
+    time = F.expr("timestamp_ntz '2023-01-01 00:00:00' + make_dt_interval(0, 0, 0, id % 1000000)")
+    sender = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(300_000).select(time.alias("EventTime"), sender.alias("UserID"), (F.col("id") + 1).alias("RecipientID"), F.rand(1).alias("Amount"), F.lit("USD").alias("Currency")).repartition(20)
+    trans = rows.select("EventTime", "UserID", F.col("RecipientID").alias("MerchantID"), "Amount", F.lit("US").alias("Country"), F.lit(1).alias("TransactionSuccessful"))
+    cutoff = dt.datetime(2024, 1, 1)
+    features = batch_features(rows.withColumn("cutoff", ntz_literal(cutoff)), rows, trans, [cutoff], [])
+    assert _split_joins(features, "Amount", "sender_p2p_count", "sender_trans_count") >= 1
+
+
+def test_a_hot_sender_of_a_stream_is_split_over_tasks(spark, small_partitions):
+    sender = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    pairs = spark.range(400_000).select(sender.alias("UserID"), F.col("id").alias("RecipientID"), *(F.rand(i).alias(c) for i, c in enumerate(["s", "mn", "mx"])), F.lit(1).alias("n"), F.lit(0.0).alias("m2"))
+    profiles = merge_pair_moments(pairs.repartition(20))
+    assert _split_joins(profiles, "sender_p2p_std") == 1
 
 
 def test_approximate_auc_keeps_its_bound_on_crowded_scores(spark):

@@ -138,3 +138,9 @@ WARMUP_FRACTION = 0.2
 
 # Default recall floor for choosing the alert threshold.
 MIN_RECALL = 0.70
+
+# Texts that stand for a missing cell in delivered files (what common CSV readers take for missing).
+MISSING_WORDS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+    "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
