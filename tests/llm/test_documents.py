@@ -297,3 +297,38 @@ def test_stages_return_the_columns_of_documents(spark, docs):
     ids = {r.doc_id for r in table.select("doc_id").collect()}
     assert 3 in ids and not ids & {4, 5, 9, 11, 12, 13, 14, 16}
     assert not corpus_pipeline.STAGES[-1][1](spark, table, "").isEmpty()
+
+
+@pytest.mark.parametrize("line, expected", [
+    ("SPDX-License-Identifier: MIT", "MIT"), ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed", "MPL-2.0"),
+    ("CC0 1.0 Universal", "CC0-1.0"), ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("MIT License\n\nCopyright (c) someone", "MIT"), ("Released under the GPL", "GPL"), ("It is licensed under GPLv3.", "GPL-3.0"),
+    ("available under the Creative Commons Attribution-ShareAlike 4.0 License", "CC-BY-SA-4.0"),
+    ("Not licensed under the MIT License", None), ("It is not released under the GPL", None), ("Everybody talks about the MIT License today", None),
+])
+def test_common_license_lines(line, expected):
+    found = license_scan.Scanner(license_scan.TEMPLATES, license_scan.MIN_COVERAGE).scan(f"some text before\n{line}\nand behind")
+    assert [m[0] for m in found] == ([expected] if expected else [])
+
+
+def test_one_id_with_two_texts(spark):
+    other = prose(21, 90)
+    rows = [(1, prose(20, 90), "en"), (2, prose(20, 90), "en"), (2, other, "en")]
+    docs = spark.createDataFrame([(i, t, lang, "web", None) for i, t, lang in rows], SCHEMA)
+    assert {(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()} == {(1, prose(20, 90)), (2, other)}
+
+
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_DOCS", 40)
+    rows = [(i, prose(i, 30), f"l{i % 50}" if i < 300 else "rare", "web", None) for i in range(301)]
+    pieces = language.training_pieces(spark.createDataFrame(rows, SCHEMA))
+    assert {lang for _, lang in pieces} == {f"l{i}" for i in range(50)} | {"rare"}
+
+
+def test_texts_with_letters_stay_whatever_their_ids(spark, monkeypatch):
+    # One language always has probability 1, so only texts without letters go.
+    monkeypatch.setattr(language, "train", lambda pieces: language.new_network(["en"]))
+    monkeypatch.setattr(language, "least_scores", lambda *_: {"en": 0.5})
+    rows = spark.createDataFrame([(2, "known", "en", "web", None), (2, "", "en", "web", None), (3, None, "en", None, None), (None, "also", "en", None, 7)], SCHEMA)
+    assert sorted((r.text, r.n_chars) for r in language.keep_known_languages(rows).collect()) == [("also", 7), ("known", None)]

@@ -47,7 +47,10 @@ def test_hosts_of_unwanted_trades_are_blocked(spark, tmp_path):
         "advertising and tracking": ["ads.shop.test", "ad.server3.test:80", "click-tracking.test"],
         "adult": ["adult-films.test", "www.hentai.test", "live.sex"],
     }
-    wanted = ["adult-education.test", "alphabet.test", "govern.ad", "news.test/betting/adult/ads", "sex-health.test", "roads.test"]
+    wanted = [
+        "tracker.ceph.test", "telemetry.space.gov", "lottery.state.gov", "casino.town.gov.uk", "en.wiki.test/wiki/Casino_Royale", "health.test/viagra-side-effects",
+        "adult-education.test", "alphabet.test", "govern.ad", "news.test/betting/adult/ads", "sex-health.test", "roads.test",
+    ]
     blocked = [host for hosts in unwanted.values() for host in hosts]
     spark.createDataFrame([(i, f"https://{a}/x") for i, a in enumerate(blocked + wanted)], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
     got = {r.page_id: r.verdict for r in url_filter.judge_urls_job(spark, str(tmp_path)).collect()}
@@ -125,3 +128,19 @@ def test_relaxed_search_keeps_most_neighbours():
     exact, _ = nearest.search_tree(tree, ids, data, ids[:50], data[:50], 10)
     relaxed, _ = nearest.search_tree(tree, ids, data, ids[:50], data[:50], 10, relax=1.5)
     assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(exact, relaxed)]) >= 0.9
+
+
+def test_tool_calls_parts_and_history_are_kept():
+    # Made-up chats with calls of tools, texts in parts and earlier turns.
+    call = [{"id": "1", "function": {"name": "add", "arguments": "{}"}}]
+    chat = {"messages": [
+        {"role": "user", "content": [{"type": "text", "text": "what is"}, {"type": "image_url", "image_url": {"url": "x.png"}}]},
+        {"role": "assistant", "content": None, "tool_calls": call}, {"role": "tool", "content": "3", "tool_call_id": "1"}, {"role": "assistant", "content": "three"},
+    ]}
+    layout, turns = chat_format.canonical_turns(chat)
+    assert layout == "messages" and [role for role, _ in turns] == ["user", "assistant", "tool", "assistant"]
+    assert turns[0][1].startswith("what is\n") and "x.png" in turns[0][1] and json.loads(turns[1][1]) == {"tool_calls": call}
+    record = {"system": "s", "instruction": "q", "output": "a", "history": [["p", "o"]]}
+    assert chat_format.canonical_turns(record)[1] == [("system", "s"), ("user", "p"), ("assistant", "o"), ("user", "q"), ("assistant", "a")]
+    assert chat_format.canonical_turns({"instruction": "q", "context": "c", "response": "a"})[1] == [("user", "q"), ("user", "c"), ("assistant", "a")]
+    assert chat_format.canonical_turns({"question": "q", "context": "c", "answer": "a"})[1] == [("user", "c"), ("user", "q"), ("assistant", "a")]

@@ -60,7 +60,8 @@ LAYOUTS = (
     Layout("instruction", fields=(("system", "system"), ("user", "instruction"), ("user", "input"), ("assistant", "output")), optional=("system", "input")),
     Layout("prompt", fields=(("system", "system"), ("user", "prompt"), ("assistant", "completion")), optional=("system",)),
     Layout("prompt_response", fields=(("system", "system"), ("user", "prompt"), ("assistant", "response")), optional=("system",)),
-    Layout("question", fields=(("user", "question"), ("assistant", "answer"))),
+    Layout("response", fields=(("system", "system"), ("user", "instruction"), ("user", "context"), ("assistant", "response")), optional=("system", "context")),
+    Layout("question", fields=(("user", "context"), ("user", "question"), ("assistant", "answer")), optional=("context",)),
 )
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -96,14 +97,46 @@ def find_layout(paths: frozenset[str]) -> Layout | None:
     return best
 
 
+def _one_text(message: object) -> object:
+    """A message whose text is a single string: parts of a list are joined, and calls of tools follow as JSON.
+
+    Parts without text, such as images, stay as JSON, too, so nothing that was said is lost.
+    """
+    if not isinstance(message, dict):
+        return message
+    name = next((n for n in ("content", "value", "text") if n in message), "content")
+    calls = {k: message[k] for k in ("tool_calls", "function_call") if message.get(k)}
+    if not calls and not isinstance(message.get(name), list):
+        return message
+    parts = message.get(name)
+    parts = parts if isinstance(parts, list) else [parts or ""]
+    inner = lambda p: p["text"] if isinstance(p, dict) and isinstance(p.get("text"), str) else p
+    texts = [p if isinstance(p := inner(part), str) else json.dumps(p, ensure_ascii=False) for part in parts]
+    texts += [json.dumps(calls, ensure_ascii=False)] if calls else []
+    return {k: v for k, v in message.items() if k not in calls} | {name: "\n".join(t for t in texts if t)}
+
+
+def _earlier_turns(record: object) -> list[tuple[str, str]]:
+    """Turns of a ``history`` field: a list of pairs of what user and assistant said before."""
+    history = record.get("history") if isinstance(record, dict) else None
+    if not isinstance(history, list) or not all(isinstance(pair, list) and len(pair) == 2 and all(isinstance(t, str) for t in pair) for pair in history):
+        return []
+    return [turn for asked, answered in history for turn in (("user", asked), ("assistant", answered))]
+
+
 def canonical_turns(record: object) -> tuple[str | None, list[tuple[str, str]]]:
     """The layout's name and the (role, text) turns of a record; None and no turns for an unknown layout."""
+    if isinstance(record, dict):
+        lists = {k: list(map(_one_text, record[k])) for k in ("messages", "conversations") if isinstance(record.get(k), list)}
+        record = record | lists if lists else _one_text(record) if "role" in record else record
     layout = find_layout(frozenset(field_paths(record)))
     if layout is None:
         return None, []
     text = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x, ensure_ascii=False)
     if layout.messages is None:
-        return layout.name, [(role, text(record[path])) for role, path in layout.fields if path in record]
+        turns = [(role, text(record[path])) for role, path in layout.fields if path in record]
+        after = int(turns[0][0] == "system")
+        return layout.name, turns[:after] + _earlier_turns(record) + turns[after:]
     items = record[layout.messages] if layout.messages else [record]
     turns = [(ROLES.get(role := text(m.get(layout.role)), role), text(m.get(layout.text))) for m in items]
     return layout.name, [("system", text(record[p])) for p in layout.optional if p in record] + turns
@@ -142,7 +175,7 @@ def format_chats(records: DataFrame) -> DataFrame:
     Returns a row for each turn: ``conv_id``, ``turn``, ``part`` (its place in the record), ``layout``, ``formatted``,
     ``learn_from`` and ``learn_to`` (positions in ``formatted``; equal where nothing is learned).  Read in the order
     of ``turn`` and ``part``, the rows are the conversation.  A null role or text is empty.  A record of unknown
-    layout, null or not valid JSON gives one row with null ``layout`` and ``formatted``.
+    layout, null or not valid JSON gives one row with null ``layout`` and ``formatted``.  A table without rows gives none.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

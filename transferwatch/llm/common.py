@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from transferwatch.sources.tables import table_path
 from transferwatch.sources.workspace import stored
 
-__all__ = ["WHITE_SPACE", "read_table", "semi_join", "split_join", "spread", "stored", "unused_name", "whole_runs"]
+__all__ = ["WHITE_SPACE", "read_table", "split_join", "spread", "stored", "unused_name", "whole_runs"]
 
 #: One or more of the six ASCII white-space characters.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -42,15 +42,6 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def semi_join(docs: DataFrame, ids: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
-    """Rows of ``docs`` whose ``on`` is (``left_anti``: is not) in the only column of ``ids``.
-
-    Null never equals null here, as in SQL.
-    """
-    ids = ids.toDF("_wanted_id")
-    return docs.join(ids, docs[on] == ids["_wanted_id"], how)
-
-
 def spread(buckets: int) -> Column:
     """A bucket from 0 to ``buckets`` - 1 by a row's place in its input, so equal rows spread too."""
     return F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets))

@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferwatch.llm.common import read_table, semi_join
+from transferwatch.llm.common import read_table, stored
 
 UNKNOWN = "und"
 HIDDEN = 8
 #: Bytes in a segment, in training and in use.
 SEGMENT = 96
-#: Bounds of the training sample: the most frequent languages, documents of each, pieces of each document.
-MAX_LANGUAGES, DOCS_PER_LANGUAGE, PIECES = 200, 600, 4
+#: Bounds of the training sample: documents of each language, documents in all (at least one of each), pieces of a document.
+DOCS_PER_LANGUAGE, MAX_DOCS, PIECES = 600, 120_000, 4
 STEPS, BATCH, RATE = 250, 192, 0.02
 #: A text is in no known language if its best probability is less than this share of the way from chance
 #: (1 / number of languages) to what nine in ten of that language's own texts get.
@@ -189,36 +189,42 @@ def predict(net: Network, texts: list[bytes], width: int = 2048) -> np.ndarray:
 
 def training_pieces(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> list[tuple[bytes, str]]:
     """Pieces of about ``docs_per_language`` documents of each language, from anywhere in their texts."""
-    labelled = labelled.filter("lang is not null and text is not null and text != ''")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not counts:
-        return []
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, docs_per_language / r["count"]))))
+    labelled = labelled.select("doc_id", "lang", "text").filter("lang is not null and text is not null and text != ''")
+    counts = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("known"), F.min("doc_id").alias("first")), "languages")
+    of_each = min(docs_per_language, MAX_DOCS // max(1, counts.count()))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
     piece = lambda i: F.substring("text", F.pmod(F.xxhash64("doc_id", i), F.greatest(F.length("text") - SEGMENT, F.lit(1))).cast("int") + 1, F.lit(SEGMENT))
-    rows = labelled.filter(chance < F.try_element_at(share, "lang")).select(
+    # The first document of a language always takes part, so a rare one is learned, too.
+    chosen = (chance * F.col("known") < of_each) | F.col("doc_id").eqNullSafe(F.col("first"))
+    rows = labelled.join(counts, "lang").filter(chosen).select(
         "lang", F.transform(F.sequence(F.lit(1), F.lit(PIECES)), piece).alias("pieces")
     ).collect()
     return [(p.encode("utf-8", "replace"), r["lang"]) for r in sorted(rows, key=lambda r: (r["pieces"], r["lang"])) for p in r["pieces"]]
 
 
+def best_languages(net: Network | None, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
+    """The likeliest language of every text and its probability; `UNKNOWN` and 0 for empty texts and without a network."""
+    filled = [i for i, text in enumerate(texts) if text]
+    langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    if net and filled:
+        found = predict(net, [texts[i] for i in filled])
+        scores[filled] = np.clip(found.max(axis=1), 0, 1)
+        for i, best in zip(filled, found.argmax(axis=1)):
+            langs[i] = net.languages[best]
+    return langs, scores
+
+
 def identify_languages(docs: DataFrame, net: Network | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the language's probability) for each row of ``docs``.
 
     Only ``text`` is read.  A null text and a text without any letter are ``und`` with score 0, as is
-    every text when there was nothing to learn from.
+    every text when there was nothing to learn from.  Repeated rows count each; a table without rows gives none.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.encode("utf-8", "replace") if t and spoken else b"" for t, spoken in zip(batch["text"].to_pylist(), batch["letters"].to_pylist())]
-            filled = [i for i, t in enumerate(texts) if t]
-            langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            if net and filled:
-                found = predict(net, [texts[i] for i in filled])
-                scores[filled] = np.clip(found.max(axis=1), 0, 1)
-                for i, best in zip(filled, found.argmax(axis=1)):
-                    langs[i] = net.languages[best]
+            langs, scores = best_languages(net, texts)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("text").rlike(r"\p{L}").alias("letters"))
@@ -255,9 +261,14 @@ def keep_known_languages(docs: DataFrame, min_share: float = MIN_SHARE) -> DataF
     spoken = docs.filter(F.col("text").rlike(r"\p{L}"))
     if net is None:
         return spoken
-    least = F.create_map(*(F.lit(x) for pair in least_scores(net, pieces, min_share).items() for x in pair))
-    unknown = identify_languages(spoken, net).filter(F.col("score") < F.try_element_at(least, "lang_pred"))
-    return semi_join(spoken, unknown.select("doc_id"), "doc_id", "left_anti")
+    least = least_scores(net, pieces, min_share)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, scores = best_languages(net, [t.encode("utf-8", "replace") for t in batch["text"].to_pylist()])
+            yield batch.filter(pa.array([score >= least[lang] for lang, score in zip(langs, scores)], pa.bool_()))
+
+    return spoken.mapInArrow(keep, docs.schema)
 
 
 def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,6 +104,41 @@ def _named_templates() -> Iterator[tuple[str, str]]:
                 yield f"{name}-{version}", f"{verb} under the {{{words}}} {{License}}, Version {{{version}}}."
 
 
+#: Identifiers of machine-readable license lines, and the license that each stands for.
+_IDENTIFIERS = {i: i for i in ("MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "EPL-2.0", "BSL-1.0", "Zlib", "CC0-1.0", "Unlicense")} | {
+    f"{name}-{version if '.' in version else f'{version}.0'}{suffix}": f"{name}-{version if '.' in version else f'{version}.0'}"
+    for name, _, versions in _GNU for version in versions for suffix in ("", "-only", "-or-later")
+} | {f"CC-{short}-{version}": f"CC-{short}-{version}" for short, _ in _CREATIVE_COMMONS for version in ("3.0", "4.0")}
+
+
+def _short_templates() -> Iterator[tuple[str, str]]:
+    """Lines that hold little more than a license's name."""
+    for written, name in _IDENTIFIERS.items():
+        yield name, f"{{SPDX-License-Identifier: {written}}}"
+    for name, _, versions in _GNU:
+        for article in ("", "the "):
+            yield name, f"under {article}{{{name}}}"
+            for version in versions:
+                for short in {f"{name}v{version}": 0, f"{name}-{version}": 0, f"{name} {version}": 0, f"{name} v{version}": 0}:
+                    yield f"{name}-{version if '.' in version else f'{version}.0'}", f"under {article}{{{short}}}"
+    for short, long in _CREATIVE_COMMONS:
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            yield f"CC-{short}-{version}", f"under the {{Creative Commons {long} {version}}} License"
+    yield "CC0-1.0", "{CC0 1.0} Universal"
+    yield "CC0", "under {CC0}"
+    yield "CC0", "To the extent possible under law, the author has {waived all copyright} and related or neighboring rights to this work."
+    yield "Unlicense", "This is {free and unencumbered} software released into the {public domain}."
+    yield "MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}."
+
+
+#: License names that count only if a line holds nothing else; elsewhere they may just be talked about.
+HEADINGS = tuple((name, f"{{{words} License}}") for name, words, _ in _NAMED) + tuple((name, f"{{GNU {words}}}") for name, words, _ in _GNU) + (
+    ("Apache-2.0", "{Apache License 2.0}"), ("Apache-2.0", "{Apache License, Version 2.0}"), ("MPL-2.0", "{Mozilla Public License Version 2.0}"),
+)
+#: Words that turn a grant into its opposite if they stand right before it, or before its verb.
+_NOT = frozenset(["not", "never", "isn't", "aren't", "wasn't", "cannot", "no"])
+
+
 #: Notices that grant nothing: reserved rights, also in other languages, and proprietary works.
 _RESERVED = (
     ("All-Rights-Reserved", "{All rights reserved}."),
@@ -130,6 +165,7 @@ TEMPLATES = (
     *_named_templates(),
     *_gnu_templates(),
     *_creative_commons_templates(),
+    *_short_templates(),
     *_RESERVED,
 )
 #: English words too common to point to a license.
@@ -217,6 +253,7 @@ class Scanner:
 
     def __init__(self, templates: tuple[tuple[str, str], ...], min_coverage: float) -> None:
         self.templates = [Template(name, text, min_coverage) for name, text in templates]
+        self.headings = {" ".join(t.words): t.name for t in (Template(name, text, 1.0) for name, text in HEADINGS)}
         self.seeds = {w for t in self.templates for w in t.seeds}
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
@@ -231,13 +268,31 @@ class Scanner:
         found = []
         for template in self.templates if places else ():
             if template.must <= places.keys() and len(template.seeds.keys() & places.keys()) >= template.needed:
-                found += ((template.named, match) for match in self._align(template, words, places))
+                found += ((template.named, match) for match in self._align(template, words, places) if not self._denied(template, words, match[2]))
+        if "license" in places:
+            found += self._headings(text)
         chosen: list[tuple[str, float, int, int]] = []
         for _, match in sorted(found, key=lambda f: (-f[0], -f[1][1], f[1][2] - f[1][3], f[1][2], f[1][0])):
             if all(match[3] <= c[2] or match[2] >= c[3] for c in chosen):
                 chosen.append(match)
         return sorted(chosen, key=lambda m: m[2])
 
+    @staticmethod
+    def _denied(template: Template, words: list[str], first: int) -> bool:
+        """Whether a short grant is negated, as in "not licensed under the ...": long ones are quoted as a whole."""
+        return len(template.words) < 12 and not _NOT.isdisjoint(words[max(0, first - 2) : first])
+
+    def _headings(self, text: str) -> Iterator[tuple[int, tuple[str, float, int, int]]]:
+        """Lines that hold a license's name and nothing else."""
+        at = 0
+        for line in text.splitlines():
+            size = len(line.split())
+            if 0 < size <= 8:
+                name = self.headings.get(" ".join(w for w in plain_words(line) if w))
+                if name:
+                    yield size, (name, 1.0, at, at + size)
+            at += size
+
     def _align(self, template: Template, words: list[str], places: dict[str, list[int]]) -> Iterator[tuple[str, float, int, int]]:
         """Matches of one template, each searched from where a seed says that the license starts.
 
@@ -266,7 +321,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
 
     Returns a row for each: ``doc_id``, ``license``, ``coverage`` (share of the template's words found in order),
     ``first_word`` and ``end_word`` (positions among the text's words, the second exclusive).  Texts that are null or
-    hold no license give no rows.
+    hold no license give no rows.  Repeated rows are scanned each; a table without rows gives none.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferwatch.llm.common import read_table, semi_join, split_join, stored, whole_runs
+from transferwatch.llm.common import read_table, split_join, stored, whole_runs
 from transferwatch.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -62,15 +62,20 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``code``, the fingerprint as a signed 64-bit integer, for each row."""
+    """``doc_id``, ``code`` (the fingerprint as a signed 64-bit integer) and ``row_hash`` (see `_row_hash`) for each row."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codes)], ["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codes), batch["row_hash"]], ["doc_id", "code", "row_hash"])
 
-    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return slim.mapInArrow(scan, "doc_id long, code long")
+    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _row_hash(docs).alias("row_hash"))
+    return slim.mapInArrow(scan, "doc_id long, code long, row_hash long")
+
+
+def _row_hash(docs: DataFrame) -> Column:
+    """Tells rows apart by id and text, because an id may repeat with another text."""
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
 
 
 def _block_keys(radius: int) -> Column:
@@ -181,21 +186,26 @@ def near_duplicates(
     fingerprint 0 and are linked like any other.  A row without an id gets a fingerprint
     but founds no group.  An empty table gives no rows.
     """
+    return _grouped(docs, shingle_words, radius, shard_size).select(
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def _grouped(docs: DataFrame, shingle_words: int, radius: int, shard_size: int) -> DataFrame:
+    """`fingerprints` with the ``component_id`` of each row."""
     codes = stored(fingerprints(docs, shingle_words), "fingerprints")
     firsts = stored(codes.groupBy("code").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     components = connected_components(near_links(firsts.filter("first_id is not null"), radius, shard_size))
     groups = firsts.join(components, firsts["first_id"] == components["node"], "left").select(
         "code", F.coalesce("component", "first_id").alias("component_id")
     )
-    return split_join(codes, groups, "code").select(
-        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    return split_join(codes, groups, "code")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` that stay: of each group, the document with the smallest id.  Rows without an id stay."""
-    groups = near_duplicates(docs, shingle_words, radius)
-    return semi_join(docs, groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    dropped = _grouped(docs, shingle_words, radius, SHARD_SIZE).filter("doc_id != component_id").select(F.col("row_hash").alias("_dropped"))
+    return docs.join(dropped, _row_hash(docs) == dropped["_dropped"], "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

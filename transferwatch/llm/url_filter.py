@@ -45,35 +45,39 @@ def word_rule(words: str, verdict: str = "block") -> Rule:
     return Rule("(?i)(^|[^a-z0-9])" + "[^a-z0-9/]+".join(parts) + "($|[^a-z0-9])", tuple(parts), verdict)
 
 
+#: Public bodies, schools and international organisations may name themselves after a trade: the state's lottery or telemetry.
+PUBLIC_HOSTS = r"\.(?:gov|mil|edu|int)(?:\.[a-z]{2})?(?:[:/]|$)"
+
+
 def host_rule(words: str, verdict: str = "block", unless: str = "") -> Rule:
-    """A rule for hosts with these words in a row, joined by any signs; ``unless`` is an expression for hosts to spare."""
+    """A rule for hosts with these words in a row, joined by any signs, but for `PUBLIC_HOSTS` and those that match ``unless``."""
     parts = re.findall("[a-z0-9]+", words.lower())
-    spared = f"(?![^/]*(?:{unless}))" if unless else ""
+    spared = f"(?![^/]*(?:{'|'.join(filter(None, (PUBLIC_HOSTS, unless)))}))"
     return Rule(f"^{spared}([^/]*[^a-z0-9/])?" + "[^a-z0-9/]+".join(parts) + "($|[^a-z0-9])", tuple(parts), verdict)
 
 
-#: What decides where no site rule fits: words that spam sites put into their addresses.
+#: What decides where no site rule fits: offers that spam sites put into their addresses, also into paths.
 SPAM_WORDS = tuple(word_rule(w) for w in (
-    "spam farm", "link farm", "cheap pills", "online pharmacy", "viagra", "cialis", "casino", "free slots", "payday loans",
-    "replica watches", "xxx", "porn", "adult cams", "warez", "keygen", "torrent download",
+    "spam farm", "link farm", "cheap pills", "free slots", "payday loans", "replica watches", "adult cams", "keygen", "torrent download",
 ))
 #: Words that tell a host's trade.  In a path they may as well be a subject, so only hosts are judged by them.
+PHARMACY_HOSTS = tuple(host_rule(w) for w in ("online pharmacy", "onlinepharmacy", "viagra", "cialis", "cheap meds"))
 BETTING_HOSTS = tuple(host_rule(w) for w in (
     "bet", "bets", "betting", "freebet", "freebets", "sportsbet", "sportsbetting", "sportsbook", "bookmaker", "bookmakers", "bookie", "bookies", "gambling",
-    "casinos", "onlinecasino", "poker", "onlinepoker", "roulette", "blackjack", "baccarat", "slots", "jackpot", "lottery", "lotto", "wagering",
+    "casino", "casinos", "onlinecasino", "poker", "onlinepoker", "roulette", "blackjack", "baccarat", "slots", "jackpot", "lottery", "lotto", "wagering",
     "apuestas", "casas de apuestas", "sportwetten", "wetten", "paris sportifs", "parissportifs", "scommesse",
 ))
 TRACKING_HOSTS = (host_rule("ad", unless=r"\.ad(?:[:/]|$)"),) + tuple(host_rule(w) for w in (  # .ad is a country
     "ads", "adserver", "adservers", "adserve", "adserving", "adservice", "adclick", "adclicks", "adnetwork", "adtech", "adtrack", "adtracker", "adtracking",
     "adverts", "advertising", "banners", "popads", "popunder", "clicktrack", "clicktracker", "clicktracking", "click tracker", "click tracking",
-    "tracker", "trackers", "tracking pixel", "web beacon", "retargeting", "affiliates", "telemetry",
+    "tracking pixel", "web beacon", "retargeting", "affiliates",  # a bare "tracker" mostly tracks bugs
 ))
 _TEACHING = "educat|learn|literacy|school|college|health|care|social|medic|therap|psych|support"
 ADULT_HOSTS = tuple(host_rule(w, unless=_TEACHING) for w in ("adult", "adults", "sex", "sexy", "erotic", "erotica", "nude", "nudes", "escort", "escorts")) + tuple(host_rule(w) for w in (
-    "adultvideo", "adultvideos", "adultchat", "porno", "pornos", "pornstar", "pornstars", "freeporn", "hentai", "nsfw", "milf", "camgirl", "camgirls",
+    "xxx", "porn", "adultvideo", "adultvideos", "adultchat", "porno", "pornos", "pornstar", "pornstars", "freeporn", "hentai", "nsfw", "milf", "camgirl", "camgirls",
     "cam girls", "sexcam", "sexcams", "sexchat", "sexshop", "livesex", "xxxvideo", "xxxvideos", "striptease", "fetish",
 ))
-HOST_WORDS = BETTING_HOSTS + TRACKING_HOSTS + ADULT_HOSTS
+HOST_WORDS = PHARMACY_HOSTS + BETTING_HOSTS + TRACKING_HOSTS + ADULT_HOSTS
 SITES = (
     site_rule("org/", "allow"), site_rule("example.org/es/", "block"), site_rule("example.org/en/1", "block"),
     site_rule("com/fr/", "allow"), site_rule("com/de/", "block"),
@@ -100,8 +104,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for each row of ``pages`` (``page_id``, ``url``).
 
     ``rule`` is the name of the deciding rule, null if it has none.  Where no rule matches, the verdict is
-    ``allow``; so it is for a null URL and one without ``://``, whose host and path are empty.  An empty table
-    gives no rows.
+    ``allow``; so it is for a null URL and one without ``://``, whose host and path are empty.  Repeated rows are
+    judged each; an empty table gives no rows.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")).withColumn("address", F.concat("host", "path"))
     addresses = parts.select("address").distinct()
