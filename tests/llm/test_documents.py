@@ -95,6 +95,28 @@ def test_close_fingerprints_are_all_linked(spark, shard_size):
     assert [found.get(i, i) for i in range(len(codes))] == expected.tolist()
 
 
+def test_every_shard_is_searched_through_its_tree():
+    draw = np.random.default_rng(5)
+    shards = np.sort(draw.integers(0, 40, 3000))
+    codes = draw.integers(0, 1 << 40, 3000, np.uint64)
+    codes[::3] = codes[1::3] ^ np.uint64(0b1011)
+    codes[:20] = codes[20:40]  # equal fingerprints
+    near = (np.bitwise_count(codes[:, None] ^ codes[None, :]) <= 4) & (shards[:, None] == shards[None, :])
+    links = simhash.bk_links(shards, codes, 4, block=500)
+    assert near[links[0], links[1]].all()
+    group = np.arange(len(codes))
+    for a, b in links.T:
+        group[group == group[a]] = group[b]
+    assert all((group[row] == group[i]).all() for i, row in enumerate(near))
+
+    roots, children = simhash.plant_trees(shards, codes, 4)
+    node, edge = np.divmod(np.flatnonzero(children < len(codes)), 65 + 8)
+    child = children[children < len(codes)]
+    assert (np.bitwise_count(codes[node] ^ codes[child]) == edge - 4).all()
+    assert sorted([*child, *set(roots)]) == list(range(len(codes)))  # every fingerprint is one node
+    assert len(simhash.bk_links(shards[:0], codes[:0], 4).T) == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100)] + [(300, 200), (200, 200), (None, 4)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -170,6 +192,17 @@ def test_mix_meets_its_weights(spark):
     assert early["web"] / sum(early.values()) == pytest.approx(plan["web"].weight, abs=0.03)
 
 
+def test_training_order_follows_the_mix(spark, docs):
+    table = docs.unionByName(docs.filter("doc_id = 17")).withColumn("stream_index", F.lit("x"))
+    mixed = mixing.mix_sources(table)
+    found = mixing.training_order(mixed.repartition(5)).collect()
+    assert sorted(r.stream_index for r in found) == list(range(mixed.count()))
+    places = [r.mix_position for r in sorted(found, key=lambda r: r.stream_index)]
+    assert places == sorted(places)
+    assert Counter((r.doc_id, r.text, r.mix_epoch) for r in found) == Counter((r.doc_id, r.text, r.mix_epoch) for r in mixed.collect())
+    assert mixing.training_order(mixed.limit(0)).isEmpty()
+
+
 def test_temperature_reaches_the_entropy_or_the_repetition_limit(spark):
     tokens = np.array([1e6, 2e5, 1e5, 3e4])
     table = spark.createDataFrame([(float(t),) for t in tokens], "tokens double")

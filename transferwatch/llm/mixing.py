@@ -128,6 +128,30 @@ def mix_sources(docs: DataFrame, entropy_share: float = ENTROPY_SHARE, max_repea
     return read.select("row.*", "mix_epoch", position.alias("mix_position"))
 
 
+def training_order(mixed: DataFrame) -> DataFrame:
+    """``mixed`` (see `mix_sources`) with ``stream_index``, its place in the order of ``mix_position``, gapless from 0.
+
+    A trainer or packer that takes stretches of the index meets the target weights in each of them.
+    Rows are sorted in ranges of the position, and a range starts where those before it end, so no task
+    holds more than a range.  Rows of equal position follow in any order; however many they are, they
+    are spread over ranges.  A column named ``stream_index`` is replaced; an empty table gives no rows.
+    """
+    rows = mixed.drop("stream_index")
+    rows = rows.select(F.struct(*(rows[c] for c in rows.columns)).alias("row"), F.col("mix_position").alias("at"), F.xxhash64(F.monotonically_increasing_id()).alias("tie"))
+    ranges = rows.repartitionByRange("at", "tie").sortWithinPartitions("at", "tie").select(
+        "row", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("place"))
+    ranges = stored(ranges, "training_order")  # the ids above belong to the tasks that wrote them
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    starts = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("size")).select("range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    return ranges.join(starts, "range").select("row.*", (F.col("start") + F.col("place")).alias("stream_index"))
+
+
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of the whole ``documents`` table, one row for each time that a document is read."""
     return mix_sources(read_table(spark, tables_dir, "documents")).drop("text")
+
+
+def training_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mix of the whole ``documents`` table with each row's place in the training stream."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"))
+    return training_order(mixed.select("doc_id", "source", "mix_epoch", "mix_position", token_count(F.col("text")).alias("tokens")))

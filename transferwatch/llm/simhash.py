@@ -32,8 +32,6 @@ from transferwatch.llm.components import connected_components
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SHARD_SIZE = 20_000
-#: Fingerprints in a leaf of a BK-tree, which are compared one by one.
-LEAF = 16
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -106,52 +104,62 @@ class _Groups:
                 self.root = self.root[self.root]
 
 
-def bk_links(codes: np.ndarray, radius: int, leaf: int = 256, block: int = 8192) -> np.ndarray:
-    """Links (two rows of positions) that join all of the distinct ``codes`` within ``radius`` bits.
+def plant_trees(shards: np.ndarray, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """A BK-tree for each run of equal ``shards``, every fingerprint a node: the root of each row's tree, and all edges.
 
-    The BK-tree is walked once with all codes as queries: at each node the queries
-    go on to the children whose distance to the parent differs from their own by
-    ``radius`` at most.
+    The child of node ``n`` at ``d`` bits stands at ``n * (65 + 2 * radius) + radius + d``; where there
+    is none stands the number of rows.  A node comes before all nodes below it.
     """
-    groups, every = _Groups(len(codes)), np.arange(len(codes))
-    todo = [(every, every)]
+    width, rows = 65 + 2 * radius, np.arange(len(codes))
+    children = np.full(len(codes) * width, len(codes), np.int32)
+    key, roots = shards, None
+    while len(rows):  # one level of all trees: the first row of each group is its node, the others go on below it
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        node = np.repeat(rows[first], np.diff(first, append=len(rows)))
+        if roots is None:
+            roots = node
+        else:
+            children[key[first]] = rows[first]
+        rows, node = rows[rows != node], node[rows != node]
+        key = node * width + radius + np.bitwise_count(codes[rows] ^ codes[node])
+        order = np.argsort(key, kind="stable")
+        rows, key = rows[order], key[order]
+    return roots, children
+
+
+def bk_links(shards: np.ndarray, codes: np.ndarray, radius: int, block: int = 1 << 15) -> np.ndarray:
+    """Links (two rows of positions) that join all ``codes`` of a shard within ``radius`` bits; ``shards`` is sorted.
+
+    Every fingerprint searches the tree of its shard, many at a time: from a node it follows only the edges
+    that differ from its own distance to the node by ``radius`` at most.  Each pair is met once, by its later row.
+    """
+    if not len(codes):
+        return np.empty((2, 0), np.int64)
+    roots, children = plant_trees(shards, codes, radius)
+    groups, rows = _Groups(len(codes)), np.arange(len(codes))
+    todo = [(rows[roots < rows], roots[roots < rows])]
     while todo:
-        members, queries = todo.pop()
-        if len(members) <= leaf:
-            for at in range(0, len(queries), block):
-                part = queries[at : at + block]
-                near = np.bitwise_count(codes[part][:, None] ^ codes[members][None, :]) <= radius
-                i, j = np.nonzero(near)
-                groups.join(part[i], members[j])
+        who, node = todo.pop()
+        if len(who) > block:
+            todo += [(who[block:], node[block:]), (who[:block], node[:block])]
             continue
-        parent = codes[members[0]]
-        own, theirs = np.bitwise_count(codes[members] ^ parent).astype(int), np.bitwise_count(codes[queries] ^ parent).astype(int)
-        for distance in np.unique(own):
-            if len(near := queries[np.abs(theirs - distance) <= radius]):
-                todo.append((members[own == distance], near))
+        distance = np.bitwise_count(codes[who] ^ codes[node])
+        near = distance <= radius
+        groups.join(who[near], node[near])
+        edge = node * (65 + 2 * radius) + distance
+        below = [children[edge + step] for step in range(2 * radius + 1)]
+        earlier = [np.flatnonzero(child < who) for child in below]
+        if any(map(len, earlier)):
+            todo.append((np.concatenate([who[i] for i in earlier]), np.concatenate([child[i] for child, i in zip(below, earlier)]).astype(np.int64)))
     return np.concatenate([np.empty((2, 0), np.int64), *groups.links], axis=1)
 
 
 def _search(radius: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "shard"):
-            shard, codes, ids = table["shard"].to_numpy(), table["code"].to_numpy().view(np.uint64), table["first_id"].to_numpy()
-            starts = np.concatenate([[0], np.flatnonzero(shard[1:] != shard[:-1]) + 1])
-            sizes = np.diff(np.append(starts, len(shard)))
-            size_of = np.repeat(sizes, sizes)
-            a, b = [], []
-            # Shards of one leaf, all at once: each row against the next ones of its shard.
-            for step in range(1, min(LEAF, int(sizes.max()))):
-                i = np.flatnonzero((shard[step:] == shard[:-step]) & (size_of[step:] <= LEAF))
-                i = i[np.bitwise_count(codes[i] ^ codes[i + step]) <= radius]
-                a.append(ids[i])
-                b.append(ids[i + step])
-            for start, size in zip(starts[sizes > LEAF], sizes[sizes > LEAF]):
-                i, j = bk_links(codes[start : start + size], radius) + start
-                a.append(ids[i])
-                b.append(ids[j])
-            if a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+            ids = table["first_id"].to_numpy()
+            i, j = bk_links(table["shard"].to_numpy(), table["code"].to_numpy().view(np.uint64), radius)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[j])], ["a", "b"])
 
     return search
 
