@@ -28,24 +28,21 @@ def sender_profile(p2p_history: DataFrame) -> DataFrame:
     )
 
 
-def approx_sender_profile(p2p_history: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """Sender profile with a HyperLogLog++ estimate of distinct recipients.
-
-    The moments stay exact.  With ``relative_sd = 0.02`` the sketch keeps 4096
-    registers (about 3 KB per sender during aggregation, spilled like any other
-    aggregation buffer) and its standard error is about 2%, so even the largest
-    senders stay well inside 15%; small sets fall in the linear-counting range,
-    where the estimate is nearly exact.  No (sender, recipient) pair is shuffled.
-    The estimate is never reported below 1.
+def approx_sender_profile(p2p_history: DataFrame, log_registers: int = 13) -> DataFrame:
+    """Sender profile with a sketched count of distinct recipients.
+
+    The moments stay exact.  The sketch lists the first few hundred recipients of a sender by their
+    hashes, so small counts are as good as exact and cost little memory.  Only busier senders get
+    2 ** ``log_registers`` registers (8 KB), with a standard error of about 1%.  No (sender, recipient)
+    pair is shuffled.  The estimate is never reported below 1.
     """
+    recipients = F.hll_sketch_estimate(F.hll_sketch_agg("RecipientID", log_registers))
     return p2p_history.groupBy("UserID").agg(
         F.count(F.lit(1)).alias("sender_p2p_count"),
         F.avg("Amount").alias("sender_p2p_mean"),
         F.sum("Amount").alias("sender_p2p_sum"),
         _std("Amount").alias("sender_p2p_std"),
-        F.greatest(F.approx_count_distinct("RecipientID", relative_sd), F.lit(1))
-        .cast("long")
-        .alias("sender_unique_recipients_approx"),
+        F.greatest(recipients, F.lit(1)).cast("long").alias("sender_unique_recipients_approx"),
     )
 
 

@@ -8,7 +8,8 @@ into spans as long as the window.  An account then passes money on in a span
 * up to one window after the last arrival in the span before.
 
 Two instants for each account and span therefore stand for all its arrivals, so a
-hop is an equi-join, and the busiest account costs no more than its rows.
+hop is an equi-join, and the busiest account costs no more than its rows.  Moves are
+stored in order of time, so a hop reads only the stretch that the hop before it reached.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def fraud_trail(transfers: DataFrame, window: _dt.timedelta = WINDOW) -> DataFra
         transfers.select(
             F.col("UserID").alias("account"), F.col("RecipientID").alias("recipient"), at.alias("at"),
             F.floor(at / width).alias("span"), (F.col("IsFraud") == 1).alias("fraud"),
-        ),
+        ).repartitionByRange("span", "account", "at").sortWithinPartitions("span"),
         "trail", "moves",
     )
     folder = workspace_path(moves.sparkSession, "trail", "openings", new_run_id())
@@ -55,9 +56,11 @@ def fraud_trail(transfers: DataFrame, window: _dt.timedelta = WINDOW) -> DataFra
         found.write.parquet(f"{folder}/hops={hops}")
         known = moves.sparkSession.read.schema(f"{OPENINGS}, hops int").parquet(folder)
         newest = known.filter(F.col("hops") == hops).drop("hops")
-        if newest.isEmpty():
+        earliest, latest = newest.agg(F.min("span"), F.max("span")).first()
+        if earliest is None:
             break
-        passed = join_profile(moves, newest, ["account", "span"], "inner").filter("at > after or at <= until")
+        reached = moves.filter(F.col("span").between(earliest, latest))
+        passed = join_profile(reached, newest, ["account", "span"], "inner").filter("at > after or at <= until")
         before = known.groupBy("account", "span").agg(F.min("after").alias("first"), F.max("until").alias("last"))
         wider = "coalesce(after < first, after is not null) or coalesce(until > last, until is not null)"
         found = _openings(passed, width).join(before, ["account", "span"], "left").filter(wider).drop("first", "last")

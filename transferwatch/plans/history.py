@@ -432,3 +432,37 @@ def pair_first_seen_job(spark: SparkSession, tables_dir: str, as_of: _dt.datetim
     p2p = load_p2p_log(spark, tables_dir)
     history = splits.before(p2p, as_of or splits.split_boundaries(p2p).test_start)
     return history.groupBy("UserID", "RecipientID").agg(F.min("EventTime").alias("first_seen"))
+
+
+PAIR_FIRST_SEEN_SQL = f"""
+WITH {SPLIT_POSITIONS_SQL}
+SELECT UserID, RecipientID, min(EventTime) AS first_seen
+FROM p2p_log, boundaries b WHERE p2p_log.EventTime < b.test_start GROUP BY UserID, RecipientID
+"""
+
+SPLIT_SUMMARY_SQL = f"""
+WITH {SPLIT_POSITIONS_SQL},
+periods AS (
+    SELECT 'warmup' AS period, NULL::TIMESTAMP AS first, history_end AS next FROM boundaries
+    UNION ALL SELECT 'model_train', history_end, validation_start FROM boundaries
+    UNION ALL SELECT 'validation', validation_start, test_start FROM boundaries
+    UNION ALL SELECT 'test', test_start, NULL FROM boundaries
+),
+first_sent AS (SELECT UserID, min(EventTime) AS since FROM p2p_log GROUP BY UserID),
+first_received AS (SELECT RecipientID, min(EventTime) AS since FROM p2p_log GROUP BY RecipientID),
+transfers AS (
+    SELECT period, count(*) AS p2p_rows, count(*) FILTER (IsFraud = 1) AS fraud_rows,
+           CASE WHEN period <> 'warmup' THEN count(*) FILTER (s.since >= first) END AS unseen_senders,
+           CASE WHEN period <> 'warmup' THEN count(*) FILTER (r.since >= first) END AS unseen_recipients
+    FROM periods JOIN p2p_log p ON (first IS NULL OR p.EventTime >= first) AND (next IS NULL OR p.EventTime < next)
+    JOIN first_sent s ON s.UserID = p.UserID JOIN first_received r ON r.RecipientID = p.RecipientID
+    GROUP BY period
+)
+SELECT period, coalesce(p2p_rows, 0) AS p2p_rows, coalesce(fraud_rows, 0) AS fraud_rows,
+       (SELECT count(*) FROM trans_log t WHERE (first IS NULL OR t.EventTime >= first) AND (next IS NULL OR t.EventTime < next)) AS trans_rows,
+       CASE WHEN first IS NOT NULL THEN (SELECT count(*) FROM p2p_log h WHERE h.EventTime < first) END AS history_p2p_rows,
+       CASE WHEN first IS NOT NULL THEN (SELECT count(*) FROM trans_log h WHERE h.EventTime < first) END AS history_trans_rows,
+       CASE WHEN first IS NOT NULL THEN coalesce(unseen_senders, 0) END AS unseen_senders,
+       CASE WHEN first IS NOT NULL THEN coalesce(unseen_recipients, 0) END AS unseen_recipients
+FROM periods LEFT JOIN transfers USING (period)
+"""
