@@ -136,7 +136,7 @@ def training_order(mixed: DataFrame) -> DataFrame:
     holds more than a range.  Rows of equal position follow in any order; however many they are, they
     are spread over ranges.  A column named ``stream_index`` is replaced; an empty table gives no rows.
     """
-    rows = mixed.drop("stream_index")
+    rows = stored(mixed.drop("stream_index"), "mixed")  # sorting reads them twice, first for the ranges' bounds
     rows = rows.select(F.struct(*(rows[c] for c in rows.columns)).alias("row"), F.col("mix_position").alias("at"), F.xxhash64(F.monotonically_increasing_id()).alias("tie"))
     ranges = rows.repartitionByRange("at", "tie").sortWithinPartitions("at", "tie").select(
         "row", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("place"))
