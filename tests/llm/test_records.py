@@ -121,6 +121,26 @@ def test_neighbours_equal_brute_force(spark):
     assert nearest.nearest_neighbours(table.limit(0), table).isEmpty()
 
 
+def test_clustered_vectors_skip_most_cells_and_lose_nothing(spark):
+    draw = np.random.default_rng(8)
+    centers = draw.normal(size=(20, 6)) * 50
+    data = np.concatenate([c + draw.normal(size=(60, 6)) for c in centers])
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)]
+    table = spark.createDataFrame(rows + rows[:300], "vec_id long, embedding array<double>")  # repeated rows count once
+    got = {}
+    for r in nearest.nearest_neighbours(table, table.filter("vec_id % 40 = 0"), k=12, shard_vectors=75).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    distance = np.sqrt(((data[:, None] - data[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(distance, np.inf)
+    assert got == {q: np.lexsort((np.arange(len(data)), distance[q]))[:12].tolist() for q in range(0, len(data), 40)}
+
+    own, worst = np.repeat(np.arange(20), 60), np.sort(distance, axis=1)[:, 11]
+    radii = np.array([np.sqrt(((data[own == i] - centers[i]) ** 2).sum(axis=1)).max() for i in range(20)])
+    visit = nearest.cells_in_reach(data, own, worst, centers, radii)
+    assert visit.sum(axis=1).mean() < 1  # of 19 other cells
+    assert nearest.cells_in_reach(data, own, np.full(len(data), np.inf), centers, radii).sum() == 19 * len(data)
+
+
 def test_relaxed_search_keeps_most_neighbours():
     data = np.random.default_rng(6).normal(size=(3000, 6))
     ids = np.arange(3000)

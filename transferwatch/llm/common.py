@@ -42,9 +42,9 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def spread(buckets: int) -> Column:
+def spread(buckets: int | Column) -> Column:
     """A bucket from 0 to ``buckets`` - 1 by a row's place in its input, so equal rows spread too."""
-    return F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets))
+    return F.pmod(F.xxhash64(F.monotonically_increasing_id()), buckets if isinstance(buckets, Column) else F.lit(buckets))
 
 
 def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
