@@ -192,6 +192,20 @@ def test_mix_meets_its_weights(spark):
     assert early["web"] / sum(early.values()) == pytest.approx(plan["web"].weight, abs=0.03)
 
 
+def test_mix_is_the_same_however_its_blocks_are_added_up(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_DOCS", 4)
+    rows = [(i, "w " * (i % 7 + 1), "a" if i % 4 else None) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plans = []
+    for span in (1, 5, 4096):
+        monkeypatch.setattr(mixing, "SPAN_BLOCKS", span)
+        plans.append(sorted(map(str, mixing.mixing_plan(table).collect())))
+    assert plans[0] == plans[1] == plans[2]
+    small = next(r for r in mixing.mixing_plan(table).collect() if r.mix_source is None)
+    read = [r.tokens for r in mixing.mix_sources(table).filter("source is null").select(mixing.token_count(F.col("text")).alias("tokens")).collect()]
+    assert small.last_block is not None and 0 <= sum(read) - small.repeats * small.tokens < 7  # at most a document over its budget
+
+
 def test_training_order_follows_the_mix(spark, docs):
     table = docs.unionByName(docs.filter("doc_id = 17")).withColumn("stream_index", F.lit("x"))
     mixed = mixing.mix_sources(table)

@@ -23,6 +23,7 @@ from transferwatch.llm.common import read_table, stored
 ENTROPY_SHARE = 0.95
 MAX_REPEATS = 2.0
 BLOCK_DOCS = 1024
+SPAN_BLOCKS = 4096
 #: Exponents tried in one pass of the bisection, and passes: the exponent is exact to 16 ** -5.
 _CUTS, _PASSES = 16, 5
 
@@ -92,10 +93,12 @@ def mixing_plan(docs: DataFrame, entropy_share: float = ENTROPY_SHARE, max_repea
     last = docs.join(plan.filter("rest >= 1"), docs["source"].eqNullSafe(plan["mix_source"])).select(
         "mix_source", "epochs", "blocks", "rest", _place(F.col("epochs")).alias("place"), token_count(docs["text"]).alias("tokens"))
     last = stored(last.select("mix_source", "rest", "place", _block().alias("block"), "tokens"), "last_epoch")
-    before = Window.partitionBy("mix_source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    ends = last.groupBy("mix_source", "rest", "block").agg(F.sum("tokens").alias("size")).withColumn(
-        "before", F.coalesce(F.sum("size").over(before), F.lit(0))
-    ).filter("before < rest and rest <= before + size").select(F.col("mix_source").alias("end_source"), F.col("block").alias("last_block"), "before")
+    # Blocks are added up in spans first, so that no window holds all blocks of a large source.
+    blocks = last.groupBy("mix_source", "rest", "block").agg(F.sum("tokens").alias("size")).withColumn("span", F.floor(F.col("block") / SPAN_BLOCKS))
+    spans = blocks.groupBy("mix_source", "rest", "span").agg(F.sum("size").alias("size")).withColumn("start", F.lit(0).cast("long"))
+    span = _budget_end(spans, "span").select(F.col("mix_source").alias("span_source"), F.col("span").alias("last_span"), F.col("before").alias("start"))
+    blocks = blocks.join(span, F.col("mix_source").eqNullSafe(F.col("span_source")) & (F.col("span") == F.col("last_span")))
+    ends = _budget_end(blocks, "block").select(F.col("mix_source").alias("end_source"), F.col("block").alias("last_block"), "before")
     inside = last.join(ends, F.col("mix_source").eqNullSafe(F.col("end_source")) & (F.col("block") == F.col("last_block")))
     running = Window.partitionBy("end_source").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     cuts = inside.withColumn("read", F.col("before") + F.coalesce(F.sum("tokens").over(running), F.lit(0))).filter(
@@ -103,6 +106,13 @@ def mixing_plan(docs: DataFrame, entropy_share: float = ENTROPY_SHARE, max_repea
     return stored(plan.join(cuts, plan["mix_source"].eqNullSafe(cuts["end_source"]), "left").drop("end_source", "rest"), "mixing_plan")
 
 
+def _budget_end(sizes: DataFrame, order: str) -> DataFrame:
+    """The row of each source in which its budget ``rest`` ends, and the tokens ``before`` it, counted from ``start``."""
+    earlier = Window.partitionBy("mix_source").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("start") + F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    return sizes.withColumn("before", before).filter("before < rest and rest <= before + size")
+
+
 def _block() -> Column:
     return F.pmod(F.xxhash64("place"), F.col("blocks"))
 
