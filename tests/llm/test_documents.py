@@ -251,9 +251,10 @@ def test_texts_of_languages_that_look_alike_stay(spark):
     assert language.keep_known_languages(table).count() == 400
 
 
-def test_distinct_languages_have_a_bound_above_chance():
+def test_distinct_languages_have_a_bound_above_chance(spark):
     pieces = [(prose(i, 20).translate({c: c + shift for c in range(97, 123)}).encode(), str(shift)) for i in range(40) for shift in (0, 975, 1330)]
-    bounds = language.least_scores(language.train(pieces), pieces)
+    _, _, own = language.own_scores(language.train(pieces), [lang for _, lang in pieces], [text for text, _ in pieces])
+    bounds = language.least_scores(3, spark.createDataFrame([(lang, p) for (_, lang), p in zip(pieces, own)], "lang string, own double"))
     assert set(bounds) == {"0", "975", "1330"} and all(0.38 < b < 0.41 for b in bounds.values())
 
 
@@ -366,6 +367,12 @@ def test_one_id_with_two_texts(spark):
     assert {(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()} == {(1, prose(20, 90)), (2, other)}
 
 
+def test_least_scores_count_every_text_of_a_language(spark):
+    # 300 texts that the network is sure of, then 700 that it isn't.
+    own = spark.createDataFrame([("en", 0.9 if i < 300 else 0.6) for i in range(1000)], "lang string, own double")
+    assert language.least_scores(2, own) == {"en": pytest.approx(0.51)}
+
+
 def test_every_labelled_language_is_learned(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_DOCS", 40)
     rows = [(i, prose(i, 30), f"l{i % 50}" if i < 300 else "rare", "web", None) for i in range(301)]

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from transferwatch.llm.common import read_table, stored
+from transferwatch.llm.common import read_table, stored, unused_name
 
 UNKNOWN = "und"
 HIDDEN = 8
@@ -236,39 +237,54 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def least_scores(net: Network, pieces: list[tuple[bytes, str]], min_share: float = MIN_SHARE, of_each: int = 200) -> dict[str, float]:
+def least_scores(languages: int, own: DataFrame, min_share: float = MIN_SHARE) -> dict[str, float]:
     """For each language, the score under which a text predicted as that language is in no known one.
 
-    Languages that the network can't tell apart share the probability, so their own texts come close to chance,
-    and so does their bound.
+    ``own`` has ``lang`` and ``own``, the probability of that language, for every text whose language is known.
+    ``languages`` that the network can't tell apart share the probability, so their own texts come close to
+    chance, and so does their bound.
     """
-    chance, own = 1 / len(net.languages), {lang: [] for lang in net.languages}
-    for text, lang in pieces:
-        if text and len(own[lang]) < of_each:
-            own[lang].append(text)
-    typical = {lang: float(np.quantile(predict(net, texts)[:, i], 0.1)) for i, (lang, texts) in enumerate(own.items())}
-    return {lang: chance + min_share * max(0.0, score - chance) for lang, score in typical.items()}
+    chance = 1 / languages
+    typical = own.groupBy("lang").agg(F.percentile_approx("own", 0.1, 10_000).alias("score")).collect()  # a row for each language
+    return {r["lang"]: chance + min_share * max(0.0, r["score"] - chance) for r in typical}
+
+
+def own_scores(net: Network, langs: list[str | None], texts: list[bytes]) -> tuple[list[str], list[float], list[float | None]]:
+    """For each non-empty text: its likeliest language, that one's probability and the probability of its language in ``langs``."""
+    if not texts:
+        return [], [], []
+    found, place = predict(net, texts), {lang: i for i, lang in enumerate(net.languages)}
+    own = [float(row[place[lang]]) if lang in place else None for row, lang in zip(found, langs)]
+    return [net.languages[i] for i in found.argmax(axis=1)], np.clip(found.max(axis=1), 0, 1).tolist(), own
 
 
 def keep_known_languages(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """The rows of ``docs`` whose language is known: those with letters and a score of `least_scores` or more.
 
-    The network learns from ``lang`` of the documents that are not `held_out`.  Where no document has a
-    ``lang``, nothing can be learned and every text with letters stays.
+    The network learns from ``lang`` of the documents that are not `held_out`, and the least scores come from
+    all of these.  Where no document has a ``lang``, nothing can be learned and every text with letters stays.
     """
-    pieces = training_pieces(docs.filter(~held_out()))
-    net = train(pieces)
+    net = train(training_pieces(docs.filter(~held_out())))
     spoken = docs.filter(F.col("text").rlike(r"\p{L}"))
     if net is None:
         return spoken
-    least = least_scores(net, pieces, min_share)
+    known, best, score, own = (unused_name(docs, name) for name in ("known", "best", "score", "own"))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, scores = best_languages(net, [t.encode("utf-8", "replace") for t in batch["text"].to_pylist()])
-            yield batch.filter(pa.array([score >= least[lang] for lang, score in zip(langs, scores)], pa.bool_()))
-
-    return spoken.mapInArrow(keep, docs.schema)
+            texts = [t.encode("utf-8", "replace") for t in batch["text"].to_pylist()]
+            langs, scores, own_ones = own_scores(net, batch[known].to_pylist(), texts)
+            judged = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(own_ones, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *judged], [*batch.schema.names, best, score, own])
+
+    labelled = spoken.withColumn(known, F.when(~held_out(), F.col("lang").cast("string")))
+    schema = T.StructType([*labelled.schema, *(T.StructField(c, t) for c, t in ((best, T.StringType()), (score, T.DoubleType()), (own, T.DoubleType())))])
+    # Written once, because every text is judged before the least scores are known.
+    judged = stored(labelled.mapInArrow(judge, schema), "languages")
+    least = least_scores(len(net.languages), judged.filter(F.col(own).isNotNull()).select(F.col(known).alias("lang"), F.col(own).alias("own")), min_share)
+    bounds = F.create_map(*(F.lit(x) for pair in least.items() for x in pair)) if least else F.create_map().cast("map<string,double>")
+    # A language whose texts have no letters has no bound.
+    return judged.filter(F.col(score) >= F.coalesce(bounds[F.col(best)], F.lit(0.0))).select(*docs.columns)
 
 
 def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
