@@ -9,7 +9,7 @@ into spans as long as the window.  An account then passes money on in a span
 
 Two instants for each account and span therefore stand for all its arrivals, so a
 hop is an equi-join, and the busiest account costs no more than its rows.  Moves are
-stored in order of time, so a hop reads only the stretch that the hop before it reached.
+stored in buckets of account and span, so no hop shuffles them: only openings travel.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from transferwatch.functions.columns import epoch_micros
 from transferwatch.operators.joins import join_profile
-from transferwatch.sources.workspace import new_run_id, stored, workspace_path
+from transferwatch.sources.workspace import new_run_id, workspace_path
 
 WINDOW = _dt.timedelta(days=7)
 OPENINGS = "account long, span long, after long, until long"
@@ -43,14 +43,18 @@ def fraud_trail(transfers: DataFrame, window: _dt.timedelta = WINDOW) -> DataFra
     """
     width = window // _dt.timedelta(microseconds=1)
     at = epoch_micros("EventTime")
-    moves = stored(
-        transfers.select(
-            F.col("UserID").alias("account"), F.col("RecipientID").alias("recipient"), at.alias("at"),
-            F.floor(at / width).alias("span"), (F.col("IsFraud") == 1).alias("fraud"),
-        ).repartitionByRange("span", "account", "at").sortWithinPartitions("span"),
-        "trail", "moves",
+    spark, run = transfers.sparkSession, new_run_id()
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    moves = transfers.select(
+        F.col("UserID").alias("account"), F.col("RecipientID").alias("recipient"), at.alias("at"),
+        F.floor(at / width).alias("span"), (F.col("IsFraud") == 1).alias("fraud"),
     )
-    folder = workspace_path(moves.sparkSession, "trail", "openings", new_run_id())
+    table = f"trail_moves_{run}"
+    moves.repartition(buckets, "account", "span").write.bucketBy(buckets, "account", "span").sortBy("account", "span").option(
+        "path", workspace_path(spark, "trail", "moves", run)
+    ).saveAsTable(table)
+    moves = spark.table(table)
+    folder = workspace_path(spark, "trail", "openings", run)
     found, hops = _openings(moves.filter("fraud"), width), 1
     while True:
         found.write.parquet(f"{folder}/hops={hops}")
@@ -60,11 +64,12 @@ def fraud_trail(transfers: DataFrame, window: _dt.timedelta = WINDOW) -> DataFra
         if earliest is None:
             break
         reached = moves.filter(F.col("span").between(earliest, latest))
-        passed = join_profile(reached, newest, ["account", "span"], "inner").filter("at > after or at <= until")
+        passed = reached.join(newest, ["account", "span"]).filter("at > after or at <= until")
         before = known.groupBy("account", "span").agg(F.min("after").alias("first"), F.max("until").alias("last"))
         wider = "coalesce(after < first, after is not null) or coalesce(until > last, until is not null)"
         found = _openings(passed, width).join(before, ["account", "span"], "left").filter(wider).drop("first", "last")
         hops += 1
+    spark.sql(f"DROP TABLE {table}")  # an external table: its files stay in the workspace
 
     openings = known.groupBy("account", "span").agg(F.collect_list(F.struct("hops", "after", "until")).alias("openings"))
     openings = openings.select(F.col("account").alias("UserID"), F.col("span").alias("_span"), "openings")
