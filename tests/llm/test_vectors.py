@@ -54,6 +54,15 @@ def test_close_vectors_are_linked(spark, monkeypatch, sizes):
     assert got == {i: (len(links[i]), component(i), component(i) == i) for i in links}
 
 
+def test_vectors_spread_evenly_are_copied_once_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_VECTORS", 100)
+    monkeypatch.setattr(vector_dedup, "BLOCK", 100)
+    spread = np.random.default_rng(1).normal(size=(1000, 64))
+    nodes = spark.createDataFrame([("a", i, 1, list(map(float, v))) for i, v in enumerate(spread)], "label string, node long, copies long, embedding array<double>")
+    # All of the 10 cells are within reach of each other, so every vector meets about 10 blocks.
+    assert vector_dedup._meetings(vector_dedup._cells(nodes, 0.2)).count() < 25 * 1000
+
+
 def test_tables_without_usable_vectors(spark):
     rows = spark.createDataFrame([(5, None, 1, "x"), (None, [1.0] * 16, 1, "x")], SCHEMA)
     assert {tuple(r) for r in vector_dedup.near_vectors(rows).collect()} == {(5, 0, 5, True), (None, 0, None, True)}

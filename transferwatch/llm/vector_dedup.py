@@ -5,8 +5,9 @@ gets pivots, and every vector belongs to the cell of its nearest pivot.  If a ve
 another cell, the triangle inequality says that its distance to that cell's pivot is at most 2 r above
 the distance to its own, so a copy of the vector goes there.  Then every cell finds its links alone.
 
-Cells are compared in blocks of bounded size.  A block reports, for each of its vectors, how many links
-it has and one link towards its group, never all pairs.  Equal vectors are compared once.
+Cells are compared in blocks of bounded size.  Copies from other cells meet only the cell's own vectors, never
+each other.  A pair of blocks reports, for each of its vectors, how many links it has and one link towards its
+group, never all pairs.  Equal vectors are compared once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from transferwatch.llm.common import read_table, split_join, stored
 from transferwatch.llm.components import connected_components
@@ -24,14 +26,14 @@ from transferwatch.llm.components import connected_components
 # Vectors that a pivot is meant for, the most pivots of a label, and vectors compared with as many others in one task.
 CELL_VECTORS = 4096
 MAX_PIVOTS = 256
-BLOCK = 2048
-
-_VECTOR = "label string, node long, copies long, embedding array<double>"
+BLOCK = 4096
 
 
 def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     """Rows that can link, with ``label`` as text and two hashes that tell their vectors apart."""
-    values = F.col("embedding").cast("array<double>")
+    values = F.col("embedding")
+    if vectors.schema["embedding"].dataType != ArrayType(FloatType()):  # single precision takes half the room
+        values = values.cast("array<double>")
     odd = F.exists(values, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), values.alias("embedding"))
     usable = usable.filter("vec_id is not null and label is not null").filter(~F.coalesce(odd, F.lit(True)) & F.exists("embedding", lambda x: x != 0))
@@ -41,7 +43,7 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _unit(embeddings: pd.Series) -> np.ndarray:
-    x = np.stack(embeddings.to_numpy())
+    x = np.stack(embeddings.to_numpy()).astype(np.float64)
     x = x / np.abs(x).max(axis=1, keepdims=True)  # keeps very large and very small components in range
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
@@ -72,7 +74,25 @@ def _cells(nodes: DataFrame, radius: float) -> DataFrame:
 
     vectors = dealt.select("label", "share", "node", "copies", "embedding")
     pivots = stored(pivots.select("label", "share", "cell", "embedding"), "vectors")
-    return vectors.groupBy("label", "share").cogroup(pivots.groupBy("label", "share")).applyInPandas(place, f"{_VECTOR}, cell long, home boolean")
+    schema = vectors.drop("share").schema.add("cell", "long").add("home", "boolean")
+    return vectors.groupBy("label", "share").cogroup(pivots.groupBy("label", "share")).applyInPandas(place, schema)
+
+
+def _meetings(cells: DataFrame) -> DataFrame:
+    """Copies of the vectors for each pair of blocks (``low``, ``high``) of a cell that is to be compared."""
+    # The cell's own blocks come first.  They meet every block, blocks of copies only them.
+    key = F.struct("label", "cell")
+    sizes = cells.groupBy(key.alias("key")).agg(
+        F.ceil(F.count_if("home") / BLOCK).alias("own"), F.ceil(F.count_if(~F.col("home")) / BLOCK).alias("guests")
+    ).filter("own > 0")
+    blocked = split_join(cells.withColumn("key", key), sizes, "key")
+    dealt = F.xxhash64(F.lit(3), "node")
+    blocked = blocked.withColumn("block", F.when(F.col("home"), F.pmod(dealt, "own")).otherwise(F.col("own") + F.pmod(dealt, F.greatest("guests", F.lit(1)))))
+    last = F.when(F.col("home"), F.col("own") + F.col("guests")).otherwise(F.col("own")) - 1
+    blocked = blocked.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return blocked.select(
+        "label", "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies", "embedding"
+    )
 
 
 def _groups(linked: np.ndarray) -> np.ndarray:
@@ -106,30 +126,22 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> DataFrame:
     nodes = stored(nodes, "vectors")
     cells = stored(_cells(nodes.select("label", "node", "copies", "embedding"), radius), "vectors")
 
-    key = F.struct("label", "cell")
-    sizes = cells.groupBy(key.alias("key")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    blocked = split_join(cells.withColumn("key", key), sizes, "key").withColumn("block", F.pmod(F.xxhash64(F.lit(3), "node"), "blocks"))
-    blocked = blocked.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    blocked = blocked.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("node", ignore_index=True)
-        x, block, home = _unit(part["embedding"]), part["block"].to_numpy(), part["home"].to_numpy()
-        linked = np.empty((len(x), len(x)), dtype=bool)
-        for start in range(0, len(x), 512):
-            rows = slice(start, start + 512)
-            linked[rows] = x[rows] @ x.T >= min_cosine
-            linked[rows] &= home[rows, None] | home
-            if part["low"].iloc[0] != part["high"].iloc[0]:  # pairs inside one block are compared elsewhere
-                linked[rows] &= block[rows, None] != block
+        x, copies, node = _unit(part["embedding"]), part["copies"].to_numpy(), part["node"].to_numpy()
+        first = np.flatnonzero(part["block"] == part["low"])
+        second = np.flatnonzero(part["block"] == part["high"])
+        linked = np.zeros((len(x), len(x)), dtype=bool)
+        for start in range(0, len(first), 512):
+            rows = first[start : start + 512]
+            linked[np.ix_(rows, second)] = x[rows] @ x[second].T >= min_cosine
         linked |= linked.T  # rounding may differ between the two halves
         np.fill_diagonal(linked, False)
         found = np.flatnonzero(linked.any(axis=1))
-        links = linked[found] @ part["copies"].to_numpy()
-        node = part["node"].to_numpy()
-        return pd.DataFrame({"a": node[_groups(linked)[found]], "b": node[found], "links": links})
+        links = [int(copies[linked[i]].sum()) for i in found]
+        return pd.DataFrame({"a": node[_groups(linked)[found]], "b": node[found], "links": links}, columns=["a", "b", "links"])
 
-    found = stored(blocked.groupBy("label", "cell", "low", "high").applyInPandas(compare, "a long, b long, links long"), "vectors")
+    found = stored(_meetings(cells).groupBy("label", "cell", "low", "high").applyInPandas(compare, "a long, b long, links long"), "vectors")
     groups = connected_components(found.select("a", "b"))
     links = found.groupBy(F.col("b").alias("node")).agg(F.sum("links").alias("links"))
     linked = nodes.drop("embedding").join(links, "node", "left").join(groups, "node", "left").select(
