@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transferwatch.operators import splits
 from transferwatch.operators.features import build_features
+from transferwatch.operators.model import encode_training, fit_encoding
 from transferwatch.plans import explain, inference, replay, retraining, training
 from transferwatch.sources import store
 from transferwatch.sources.tables import load_p2p_batch, load_p2p_log, load_trans_log
@@ -42,6 +43,21 @@ def test_a_saved_model_gives_the_report_of_its_training(spark, sf01, trained):
     assert threshold.recall >= 0.7 and threshold.threshold == pytest.approx(bundle.threshold)
 
 
+def test_the_threshold_is_chosen_on_stored_scores(spark, sf01, trained, monkeypatch):
+    read = []
+    monkeypatch.setattr(training, "choose_threshold", lambda scores: read.extend(scores.inputFiles()) or (0.5, 1.0, 1.0))
+    training.select_model_threshold_job(spark, sf01, trained[1].path)
+    assert read and all("/models/validation/" in file for file in read)
+
+
+def test_ranges_of_time_are_found_once_for_all_categories(spark, monkeypatch):
+    train = spark.sql("select timestamp_ntz'2024-01-01' + make_dt_interval(id) EventTime, id % 2 UserID, id RecipientID, 'USD' Currency, 1 label from range(4)")
+    find, found = type(train).approxQuantile, []
+    monkeypatch.setattr(type(train), "approxQuantile", lambda df, *args: found.append(df) or find(df, *args))
+    encoded = encode_training(train, fit_encoding(train, "label"), "label")
+    assert encoded.count() == 4 and len(found) == 1
+
+
 def test_equal_rows_give_equal_models(spark, sf01, trained):
     _, first = trained
     table = store.load_feature_table(spark, training.feature_table_dir(spark, sf01))
