@@ -66,3 +66,8 @@ def test_case_files_match_sql(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     cols, rows = duckdb_rows(tables, investigation.ALERT_CASE_FILES_SQL)
     assert_same_rows(investigation.alert_case_files_job(spark, tables), cols, rows)
+
+
+def test_case_files_read_the_log_for_alerted_accounts_only(spark, sf001):
+    files = investigation.alert_case_files_job(spark, sf001).inputFiles()
+    assert files and not any("p2p_log" in f for f in files)  # what is grouped and sorted was cut down before

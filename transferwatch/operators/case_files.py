@@ -5,6 +5,9 @@ cutoffs.  Instead history is aggregated per key and instant, and each alert read
 running totals: those of the key's earlier hours plus those of its own hour so
 far.  No task ever holds more of a busy account than one hour of instants, or one
 row for each of its hours.
+
+Alerts are few beside transfers.  The log is therefore first cut down to the senders and the recipients
+of alerts, in one pass for each, and only what is left is aggregated.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from transferwatch.functions.columns import hour_start
 from transferwatch.operators.joins import join_profile
+from transferwatch.sources.workspace import stored
 
 ALERT_COLUMNS = ["score_id", "model_version", "EventTime", "UserID", "RecipientID", "Amount", "fraud_score"]
 
@@ -49,26 +53,36 @@ def alert_case_files(scores: DataFrame, transfers: DataFrame, threshold: float)
 
     History is every row of ``transfers`` strictly before the alert's own time.  A score that is null or NaN is no alert.
     """
+    # Both are read several times, and Spark plans joins by the size of what is stored.
     alerts = scores.filter((F.col("fraud_score") >= threshold) & ~F.isnan("fraud_score")).select(*ALERT_COLUMNS)
+    alerts = stored(alerts, "case_files", "alerts")
+
+    def of_alerts(account: str, *columns: str) -> DataFrame:
+        """Transfers whose ``account`` column holds one of an alert."""
+        accounts = alerts.select(account).distinct()
+        found = join_profile(transfers.select("UserID", "RecipientID", "EventTime", *columns), accounts, [account], "left_semi")
+        return stored(found, "case_files", "transfers")
+
+    sent, received = of_alerts("UserID", "Amount"), of_alerts("RecipientID", "IsFraud")
     one = F.lit(1).cast("long")
     pair = totals_before(
-        transfers.select("UserID", "RecipientID", "EventTime", one.alias("pair_transfers"), F.col("EventTime").alias("pair_first_seen")),
+        sent.select("UserID", "RecipientID", "EventTime", one.alias("pair_transfers"), F.col("EventTime").alias("pair_first_seen")),
         alerts, ["UserID", "RecipientID"], {"pair_transfers": "sum", "pair_first_seen": "min"},
     )
     amount = F.when(~F.isnan("Amount"), F.col("Amount"))
     sender = totals_before(
-        transfers.select("UserID", "EventTime", one.alias("sender_transfers"), amount.alias("sender_max_amount")),
+        sent.select("UserID", "EventTime", one.alias("sender_transfers"), amount.alias("sender_max_amount")),
         alerts, ["UserID"], {"sender_transfers": "sum", "sender_max_amount": "max"},
     )
     # A sender counts once for a recipient: at its first transfer.
-    new_senders = transfers.groupBy("RecipientID", "UserID").agg(F.min("EventTime").alias("EventTime")).select(
+    new_senders = received.groupBy("RecipientID", "UserID").agg(F.min("EventTime").alias("EventTime")).select(
         "RecipientID", "EventTime", F.when(F.col("UserID").isNotNull(), one).alias("recipient_senders")
     )
-    received = transfers.select(
+    incoming = received.select(
         "RecipientID", "EventTime", one.alias("recipient_transfers"), (F.col("IsFraud") == 1).cast("long").alias("recipient_frauds")
     )
     recipient = totals_before(
-        received.unionByName(new_senders, allowMissingColumns=True), alerts, ["RecipientID"],
+        incoming.unionByName(new_senders, allowMissingColumns=True), alerts, ["RecipientID"],
         {"recipient_transfers": "sum", "recipient_senders": "sum", "recipient_frauds": "sum"},
     )
     rows = join_profile(alerts, pair, ["UserID", "RecipientID", "EventTime"])
