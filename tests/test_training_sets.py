@@ -75,3 +75,21 @@ def test_encoded_values_see_only_earlier_rows(spark):
     later = spark.createDataFrame([(1,), (2,), (3,)], "UserID long")
     scored = {r.UserID: r.UserID_te for r in encode_scoring(later, encoding).collect()}
     assert scored == {1: 2.5 / 4, 2: 0.25, 3: 0.5}
+
+
+def test_busy_values_are_counted_like_others(spark, monkeypatch):
+    from transferwatch.operators import model
+
+    # Sender 0 has half of the rows, the others a few each; some transfers share an instant.
+    rows = [(i, i // 3 * 7 % 50, 0 if i % 2 else i % 7 + 1, int(i % 5 == 0)) for i in range(200)]
+    train = spark.createDataFrame(rows, "i int, s int, UserID long, y int")
+    train = train.withColumn("EventTime", F.expr("timestamp_ntz'2023-01-01' + make_dt_interval(0, 0, 0, s)"))
+    expected = {}
+    for i, s, u, _ in rows:
+        earlier = [y for _, t, v, y in rows if v == u and t < s]
+        expected[i] = (sum(earlier) + 0.2) / (len(earlier) + 1)
+    for parts in (1, 4, 1000):  # no value is busy, one is, all are
+        monkeypatch.setattr(model, "MOST_BUSY", parts)
+        encoding = model.fit_encoding(train, "y", ["UserID"])
+        assert {r.i: r.UserID_te for r in model.encode_training(train, encoding, "y").collect()} == pytest.approx(expected)
+    assert all("/models/encoding/" in file for file in encoding.tables["UserID"].inputFiles())
