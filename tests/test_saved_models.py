@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transferwatch.operators import splits
+from transferwatch.operators.batch_features import batch_features
 from transferwatch.operators.features import build_features
 from transferwatch.operators.model import encode_training, fit_encoding
 from transferwatch.plans import explain, inference, replay, retraining, training
@@ -176,12 +177,16 @@ def test_csv_files_with_headers_of_their_own_are_scored(spark, sf01, trained, tm
     assert {(r.delivery, r.note, r.hour) for r in written.collect()} == {(1, None, None), (2, "x, y", "late")}
 
 
-def test_a_candidate_is_compared_on_the_same_transfers(spark, sf01, trained):
+def test_a_candidate_is_compared_on_the_same_transfers(spark, sf01, trained, monkeypatch):
     _, saved = trained
     p2p, trans = load_p2p_log(spark, sf01), load_trans_log(spark, sf01)
     more = p2p.filter(F.col("row_idx") % 5 == 0).withColumns({"row_idx": F.lit(None).cast("long"), "Amount": F.col("Amount") + 1})
     grown = p2p.unionByName(more)
+    built = []
+    monkeypatch.setattr(retraining, "batch_features", lambda *args: built.append(1) or batch_features(*args))
     got = {r.model: r for r in retraining.retrain_and_compare(spark, p2p, grown, trans, saved, rounds=2).collect()}
+    own_start, start = (splits.split_boundaries(log).test_start for log in (grown, p2p))
+    assert len(built) == (start > own_start)  # the candidate's own test rows have their features already
     start = max(splits.split_boundaries(log).test_start for log in (p2p, grown))
     test = splits.between(grown, start, None)
     expected = test.count(), test.filter("IsFraud = 1").count()
