@@ -39,3 +39,13 @@ def test_distances_follow_their_definition(spark):
         exact = sum(abs(own[v] / len(part) - theirs[v] / len(reference)) for v in own | theirs) / 2
         assert got[g, "currency"] == pytest.approx(exact, abs=1e-9)
     assert all(0 <= d <= 1 for d in got.values()) and max(got[4, f] for f in ("smooth", "spiky", "few")) == 0
+
+
+def test_wide_profiles_are_joined_last(spark, sf001, monkeypatch):
+    from transferwatch.operators import features
+    from transferwatch.plans import history
+
+    join, widths = features.join_profile, []
+    monkeypatch.setattr(features, "join_profile", lambda rows, profile, keys: widths.append(len(profile.columns)) or join(rows, profile, keys))
+    history.build_features_job(spark, sf001)
+    assert len(widths) == 3 and widths == sorted(widths)  # a join shuffles all that was joined before it
