@@ -28,6 +28,9 @@ from transferwatch.operators.batch_features import attach_profiles, successes
 from transferwatch.sources.store import MissingArtifactError, read_records, write_records
 from transferwatch.sources.workspace import new_run_id
 
+# Accounts of this many delivered rows are sent to the stored totals; those of more rows are joined by a shuffle of both.
+FEW_ROWS = 500_000
+
 ROWS = {
     "p2p": ["EventTime", "UserID", "RecipientID", "Amount"],
     "trans": ["EventTime", "UserID", "MerchantID", "Amount", "Country", "TransactionSuccessful"],
@@ -129,8 +132,8 @@ class HistoryTotals:
         if not records:
             raise MissingArtifactError(f"no history was added at {self.path}")
         months = sorted({c.date().replace(day=1) for c in cutoffs})
-        wanted = F.array(*(F.lit(m) for m in months))
         rows = with_segment(rows, cutoffs, "cutoff", "_rank").withColumn("_month", month_start("cutoff").cast("date"))
+        few = rows.count() <= FEW_ROWS
 
         def recent(table: str) -> DataFrame:
             """Rows of the cutoffs' own months, by the number of cutoffs before them."""
@@ -141,15 +144,16 @@ class HistoryTotals:
         for name, profile in PROFILES.items():
             keys = [*profile.keys, "_month"]
             requests = rows.select(*keys, "_rank").distinct()
-            asked = requests.select(*profile.keys).distinct()
+            asked = rows.select(*keys).distinct()
+            asked = F.broadcast(asked) if few else asked  # so that the history isn't shuffled for every few deliveries
             # Whole months count for every cutoff of a later month.
-            totals = self._read(f"{name}_totals", records).filter(F.col("month") < F.lit(months[-1])).join(asked, profile.keys, "left_semi")
-            totals = totals.withColumn("_month", F.explode(F.filter(wanted, lambda m: m > F.col("month")))).drop("month")
+            totals = self._read(f"{name}_totals", records).filter(F.col("month") < F.lit(months[-1]))
+            totals = totals.join(asked, profile.keys).filter("_month > month").drop("month")
             value = "Amount" if profile.moments else None
-            partial = moment_states(recent(profile.log).join(asked, profile.keys, "left_semi"), [*keys, "_seg"], value, profile.sums())
+            partial = moment_states(recent(profile.log).join(asked, keys, "left_semi"), [*keys, "_seg"], value, profile.sums())
             states = [totals.withColumn("_seg", F.lit(0)), partial]
             for short, pair in profile.distinct.items():
-                steps = recent(pair).join(asked, profile.keys, "left_semi")
+                steps = recent(pair).join(asked, keys, "left_semi")
                 states.append(steps.groupBy(*keys, "_seg").agg(F.sum("step").alias(f"d_{short}")))
             found = profile_at(states, requests, keys, profile.moments, list(profile.distinct), list(profile.sums()))
             profiles[name] = found.drop("_month")
