@@ -29,6 +29,20 @@ def test_each_period_sees_the_history_before_its_start(spark, sf01):
         assert_same_rows(found, columns, [tuple(r[c] for c in columns) for r in expected.collect()], rel=1e-9, abs_tol=1e-5)
 
 
+def test_pairs_are_shuffled_once_for_all_periods(spark, sf001):
+    p2p, trans = load_p2p_log(spark, sf001), load_trans_log(spark, sf001)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # a plan as for large logs
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = training.period_features(p2p, trans, splits.split_boundaries(p2p))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("ReusedExchange") >= 2 and "Window" not in plan
+
+
 def test_scans_and_splits_keep_extra_columns(spark, sf001, tmp_path):
     for name in ("p2p_log", "trans_log", "p2p_batch"):
         spark.read.parquet(f"{sf001}/{name}.parquet").withColumn("branch", F.lit("x")).write.parquet(f"{tmp_path}/{name}.parquet")
